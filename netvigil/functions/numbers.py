@@ -55,3 +55,39 @@ def to_finite_double_sql(x: str) -> str:
         f"CASE WHEN {x} = 'true' THEN 1.0D WHEN {x} = 'false' THEN 0.0D "
         f"ELSE coalesce(CASE WHEN isnan({d}) OR abs({d}) = double('Infinity') THEN 0.0D ELSE {d} END, 0.0D) END"
     )
+
+
+def finite_number_columns(df, names: list[str], keep: list[str]):
+    """Replace text columns ``names`` by finite doubles, in three narrow projections.
+
+    Trimming, decimal parsing and the finite check are separate projections so
+    each stage stays small enough for whole-stage code generation.
+    """
+    from pyspark.sql import functions as F
+
+    trimmed = df.select(
+        *keep,
+        *[F.col(n).alias(f"__raw_{n}") for n in names],
+        *[strip_ws(F.col(n)).alias(f"__t_{n}") for n in names],
+    )
+    parsed = trimmed.select(
+        *keep,
+        *[F.col(f"__raw_{n}") for n in names],
+        *[
+            F.when(F.col(f"__t_{n}").rlike(DECIMAL_PATTERN), F.regexp_replace(F.col(f"__t_{n}"), "_", "").try_cast("double")).alias(
+                f"__d_{n}"
+            )
+            for n in names
+        ],
+    )
+    out = []
+    for n in names:
+        raw, d = F.col(f"__raw_{n}"), F.col(f"__d_{n}")
+        out.append(
+            F.when(raw == F.lit("true"), F.lit(1.0))
+            .when(raw == F.lit("false"), F.lit(0.0))
+            .when(d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(0.0))
+            .otherwise(d)
+            .alias(n)
+        )
+    return parsed.select(*keep, *out)

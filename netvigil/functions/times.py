@@ -95,3 +95,31 @@ def utc_day(ts: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds (truncated)."""
     return F.unix_seconds(ts)
+
+
+def iso_utc(ts: Column) -> Column:
+    """ISO 8601 text of an instant in UTC with microseconds, e.g. 2026-03-02T07:35:10.000000+00:00.
+
+    Built from epoch arithmetic so the text does not depend on the session zone.
+    """
+    micros = F.unix_micros(ts)
+    secs = F.floor(micros / F.lit(1_000_000))
+    day = F.floor(secs / F.lit(86400))
+    tod = secs - day * F.lit(86400)
+    frac = micros - secs * F.lit(1_000_000)
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_from_unix_date(day.cast("int")).cast("string"),
+        F.lit("T"),
+        two(F.floor(tod / 3600)),
+        F.lit(":"),
+        two(F.floor((tod % 3600) / 60)),
+        F.lit(":"),
+        two(tod % 60),
+        F.lit("."),
+        F.lpad(frac.cast("string"), 6, "0"),
+        F.lit("+00:00"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netvigil.functions.contract import BENIGN, FEATURE_COLUMNS, FEATURES, HELD_OUT_LABELS, LABEL, candidates
-from netvigil.functions.numbers import to_finite_double_sql
+from netvigil.functions.numbers import finite_number_columns
 from netvigil.functions.text import WS_CHARS
 from netvigil.sources.csv_lines import _width, data_lines, file_headers, header_position_sql
 
@@ -108,9 +108,9 @@ def contract_text(lines: DataFrame) -> DataFrame:
 def clean_rows(lines: DataFrame) -> DataFrame:
     """Cleaned labelled rows: 34 finite doubles, tidy label and benign/attack subset."""
     text = contract_text(lines)
-    feats = [F.expr(to_finite_double_sql(c)).alias(c) for c in FEATURE_COLUMNS]
-    label = normalize_label(F.col("label")).alias("label")
-    out = text.select("file_name", "line_no", *feats, label)
+    text = text.select("file_name", "line_no", *FEATURE_COLUMNS, normalize_label(F.col("label")).alias("label"))
+    out = finite_number_columns(text, list(FEATURE_COLUMNS), ["file_name", "line_no", "label"])
+    out = out.select("file_name", "line_no", *FEATURE_COLUMNS, "label")
     return out.withColumn("subset", F.when(F.col("label") == BENIGN, F.lit("benign")).otherwise(F.lit("attack")))
 
 

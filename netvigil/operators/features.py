@@ -12,7 +12,7 @@ from netvigil.functions.contract import (
     META_CANDIDATES,
     candidates,
 )
-from netvigil.functions.numbers import to_finite_double_sql, to_port
+from netvigil.functions.numbers import finite_number_columns, to_port
 from netvigil.functions.text import pick_value, pick_value_sql
 from netvigil.functions.times import parse_free_time
 from netvigil.sources.flow_json import parse_json_body
@@ -58,18 +58,17 @@ def rejected_posts(posts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- resolution
 
 
-def feature_value_columns(record: Column, record_lower: Column) -> list[Column]:
-    """The 34 contract features of a normalized record, each a finite double.
+def feature_text_columns(record: Column, record_lower: Column) -> list[Column]:
+    """The chosen text of the 34 contract features of a normalized record.
 
     Each feature takes its contract name, then its aliases; per candidate the
     exact key, then any key equal ignoring case; the first non-blank value is
     read (junk reads as 0.0 and does not fall through to an alias).
     """
-    cols = []
-    for feat, name in zip(FEATURES, FEATURE_COLUMNS):
-        raw = pick_value_sql("record", "record_lower", candidates(feat), null_ends_exact=True)
-        cols.append(F.expr(to_finite_double_sql(f"({raw})")).alias(name))
-    return cols
+    return [
+        F.expr(pick_value_sql("record", "record_lower", candidates(feat), null_ends_exact=True)).alias(name)
+        for feat, name in zip(FEATURES, FEATURE_COLUMNS)
+    ]
 
 
 def meta_columns(record: Column, record_lower: Column) -> list[Column]:
@@ -95,19 +94,24 @@ def event_time_column(record: Column, record_lower: Column, fallback: Column) ->
     return F.coalesce(parse_free_time(text), fallback).alias("event_time")
 
 
+META = ["src_ip", "src_port", "dst_ip", "dst_port", "proto", "flow_id"]
+
+
 def resolved_flows(posts: DataFrame) -> DataFrame:
     """Posted flows with metadata, event time and the 34 unrounded features."""
     flows = posted_flows(posts)
     rec, low = F.col("record"), F.col("record_lower")
-    return flows.select(
+    keep = ["post_id", "flow_index", "received_at", "sensor_host", "event_time", *META]
+    picked = flows.select(
         "post_id",
         "flow_index",
         "received_at",
         "sensor_host",
         event_time_column(rec, low, F.col("received_at")),
         *meta_columns(rec, low),
-        *feature_value_columns(rec, low),
+        *feature_text_columns(rec, low),
     )
+    return finite_number_columns(picked, list(FEATURE_COLUMNS), keep)
 
 
 def features_map(cols: tuple[str, ...] = FEATURE_COLUMNS) -> Column:
