@@ -169,3 +169,23 @@ def sign_events(spark: SparkSession, data_dir: str, secret: str = auth.DEFAULT_S
         body.alias("body"),
     )
     return signed.select("id", "ts_header", "nonce", auth.expected_signature(secret).alias("signature"), "body")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+EXPIRE_NONCES_SQL = """
+SELECT id, scope, nonce, created_at, expires_at FROM request_nonces
+WHERE expires_at >= TIMESTAMPTZ '2026-03-09 00:00:00+00'
+"""
+
+CHECK_FRESHNESS_SQL = """
+SELECT request_id,
+  CASE
+    WHEN ts_header IS NULL OR ts_header = '' OR nonce IS NULL OR nonce = ''
+         OR signature IS NULL OR signature = '' THEN 'missing_headers'
+    WHEN NOT regexp_matches(trim(ts_header, E' \\t\\n\\r\\x0b\\x0c'), '^[+-]?[0-9](_?[0-9])*$') THEN 'bad_timestamp'
+    WHEN abs(epoch(received_at)::BIGINT
+             - TRY_CAST(replace(trim(ts_header, E' \\t\\n\\r\\x0b\\x0c'), '_', '') AS HUGEINT)) > 120 THEN 'stale'
+    ELSE 'ok'
+  END AS status
+FROM ingest_requests
+"""

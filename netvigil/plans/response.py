@@ -65,3 +65,70 @@ def blocklist_after_auto_block(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocked_sources_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored event activity of every currently blocked address."""
     return ev.source_activity(current_blocklist(spark, data_dir), read_table(spark, data_dir, "flow_events"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# exactly what each job returns; the test suite compares the jobs with it.
+CURRENT_BLOCKLIST_SQL = """
+WITH counted AS (
+  SELECT src_ip, id, upper(action_type) AS act FROM firewall_actions
+  WHERE upper(action_type) IN ('BLOCK', 'UNBLOCK')
+), last AS (
+  SELECT src_ip, arg_max(act, id) AS act, max(id) AS deciding_id FROM counted GROUP BY src_ip
+)
+SELECT src_ip, deciding_id FROM last WHERE act = 'BLOCK'
+"""
+
+BLOCKLIST_CHANGES_SQL = """
+WITH counted AS (
+  SELECT id, src_ip, upper(action_type) AS act FROM firewall_actions
+  WHERE upper(action_type) IN ('BLOCK', 'UNBLOCK')
+), with_prev AS (
+  SELECT id, src_ip, act,
+         coalesce(lag(act) OVER (PARTITION BY src_ip ORDER BY id), 'UNBLOCK') AS prev
+  FROM counted
+)
+SELECT id, src_ip, CASE WHEN act = 'BLOCK' THEN 'add' ELSE 'delete' END AS change
+FROM with_prev WHERE act <> prev
+"""
+
+RECONCILE_RULES_SQL = f"""
+WITH blocked AS ({CURRENT_BLOCKLIST_SQL})
+SELECT src_ip FROM blocked WHERE src_ip NOT IN (SELECT src_ip FROM installed_rules)
+"""
+
+ACTIONS_AFTER_CURSOR_SQL = """
+SELECT id, src_ip, action_type, target, description, created_at
+FROM firewall_actions WHERE id > 1000 ORDER BY id
+"""
+
+AUTO_BLOCK_ACTIONS_SQL = """
+SELECT id AS event_id, src_ip, 'BLOCK' AS action_type, 'iptables' AS target,
+       'Auto-block triggered by anomaly verdict' AS description
+FROM flow_events WHERE is_anomaly AND length(src_ip) > 0
+"""
+
+BLOCKLIST_AFTER_AUTO_BLOCK_SQL = """
+WITH log AS (
+  SELECT src_ip, upper(action_type) AS act, 0 AS batch, id AS seq, id FROM firewall_actions
+  UNION ALL
+  SELECT src_ip, 'BLOCK', 1, id, NULL FROM flow_events WHERE is_anomaly AND length(src_ip) > 0
+), last AS (
+  SELECT src_ip, arg_max(act, batch * 4611686018427387904 + seq) AS act,
+         nullif(arg_max(coalesce(id, -1), batch * 4611686018427387904 + seq), -1) AS deciding_id
+  FROM log WHERE act IN ('BLOCK', 'UNBLOCK') GROUP BY src_ip
+)
+SELECT src_ip, deciding_id FROM last WHERE act = 'BLOCK'
+"""
+
+BLOCKED_SOURCES_ACTIVITY_SQL = f"""
+WITH blocked AS ({CURRENT_BLOCKLIST_SQL})
+SELECT b.src_ip,
+       count(e.id)::BIGINT AS events,
+       count(e.id) FILTER (WHERE e.is_anomaly)::BIGINT AS anomalies,
+       min(e.event_time) AS first_seen,
+       max(e.event_time) AS last_seen,
+       max(e.mlp_score) AS max_score
+FROM blocked b LEFT JOIN flow_events e ON e.src_ip = b.src_ip
+GROUP BY b.src_ip
+"""

@@ -58,3 +58,26 @@ def rescore_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_anomaly",
     )
     return out.select("id", "new_score", "new_anom", "new_is_anomaly", (F.col("new_is_anomaly") != F.col("is_anomaly")).alias("changed"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+RECENT_EVENTS_SQL = """
+SELECT * FROM flow_events ORDER BY event_time DESC, id DESC LIMIT 100
+"""
+
+HOURLY_ANOMALY_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour, sensor_name,
+       count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE is_anomaly)::BIGINT AS anomalies,
+       count(DISTINCT src_ip)::BIGINT AS distinct_sources,
+       avg(mlp_score) AS mean_score
+FROM flow_events GROUP BY ALL
+"""
+
+ENSEMBLE_DECISION_SQL = """
+SELECT id,
+       coalesce(mlp_score >= 0.5, false) AS mlp_anom,
+       CASE WHEN iso_score IS NULL THEN NULL ELSE iso_score < -0.1 END AS iso_anom,
+       coalesce(mlp_score >= 0.5, false) OR coalesce(iso_score < -0.1, false) AS is_anomaly
+FROM flow_events
+"""
