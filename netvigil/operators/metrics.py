@@ -54,19 +54,32 @@ def confusion(pred: DataFrame, threshold: float = MLP_THRESHOLD) -> DataFrame:
     return agg.select("tn", "fp", "fn", "tp", rate("tp", "fn").alias("tpr"), rate("fp", "tn").alias("fpr"))
 
 
-def _score_counts(pred: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and read it back.
+
+    Used where one input feeds several passes (quantile cuts, totals, the
+    final pass): upstream work runs once, and the lineage is cut so a lost
+    executor does not recompute it.
+    """
+    return df.checkpoint(eager=True)
+
+
+def score_counts(pred: DataFrame) -> DataFrame:
     """One row per distinct score: positives and negatives at it, and the descending key."""
     per = pred.groupBy("score").agg(
         F.count_if(F.col("y") == 1).cast("long").alias("pos"),
         F.count_if(F.col("y") != 1).cast("long").alias("neg"),
         F.lit(1).cast("long").alias("one"),
     )
-    return per.withColumn("desc_key", -F.col("score"))
+    return materialize(per.withColumn("desc_key", -F.col("score")))
+
 
+def _class_totals(per: DataFrame) -> DataFrame:
+    return per.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N"))
 
-def roc_points(pred: DataFrame) -> DataFrame:
+
+def roc_points(per: DataFrame) -> DataFrame:
     """Per distinct score (high to low): cumulative ``tps``, ``fps`` and the point index."""
-    per = _score_counts(pred)
     cum = running_totals(per, "desc_key", ["pos", "neg", "one"], with_next=["pos", "neg"])
     return cum.select(
         "score",
@@ -83,10 +96,9 @@ def roc_points(pred: DataFrame) -> DataFrame:
 
 def roc_curve(pred: DataFrame) -> DataFrame:
     """ROC points with collinear interior points dropped and a (0, 0) start at +inf."""
-    pts = roc_points(pred)
-    totals = pred.agg(
-        F.count_if(F.col("y") == 1).alias("P"), F.count_if(F.col("y") != 1).alias("N")
-    )
+    per = score_counts(pred)
+    pts = materialize(roc_points(per))
+    totals = _class_totals(per)
     n_pts = pts.agg(F.count(F.lit(1)).alias("n_points"))
     pts = pts.crossJoin(F.broadcast(n_pts))
     interior_flat = (F.col("next_pos") == F.col("pos")) & (F.col("next_neg") == F.col("neg"))
@@ -108,9 +120,10 @@ def roc_curve(pred: DataFrame) -> DataFrame:
 
 def roc_auc(pred: DataFrame) -> DataFrame:
     """Exact ROC AUC: share of (positive, negative) pairs ordered right, ties half; null for one class."""
-    pts = roc_points(pred)
+    per = score_counts(pred)
+    pts = roc_points(per)
     # 2 * sum(pos * (negatives strictly below + neg / 2)) in exact integers
-    totals = pred.agg(F.count_if(F.col("y") == 1).alias("P"), F.count_if(F.col("y") != 1).alias("N"))
+    totals = _class_totals(per)
     num = pts.crossJoin(F.broadcast(totals)).agg(
         F.sum(
             F.col("pos").cast("decimal(38,0)")
@@ -194,6 +207,7 @@ def score_quantiles(pred: DataFrame, qs: tuple[float, ...] = QUANTILES, accuracy
 
 def metrics_document(pred: DataFrame, threshold: float = MLP_THRESHOLD) -> DataFrame:
     """One row: confusion counts, rates, exact AUC and a per-label accuracy map."""
+    pred = materialize(pred.select("label", "y", "score"))
     conf = confusion(pred, threshold)
     auc = roc_auc(pred)
     per = per_label_accuracy(pred, threshold)
