@@ -33,17 +33,23 @@ def running_totals(
     prefix: str = "cum_",
     buckets: int = DEFAULT_BUCKETS,
     with_next: list[str] | None = None,
+    order_cols: list[str] | None = None,
 ) -> DataFrame:
     """Add ``prefix + c``: the sum of ``c`` over rows with key <= this row's key.
 
-    ``key`` must be unique per row (aggregate first).  With ``with_next``,
+    Rows are ordered by ``order_cols`` (default ``[key]``), which must be
+    unique per row and consistent with ``key``.  With ``with_next``,
     also add ``next_ + c``: the value of ``c`` on the following row in key
     order (null for the last row).
     """
     b = with_range_bucket(df, key, buckets)
     aggs = [F.sum(c).alias(f"__t_{c}") for c in sums]
     if with_next:
-        aggs.append(F.min_by(F.struct(*[F.col(c) for c in with_next]), F.col(key)).alias("__firstvals"))
+        aggs.append(
+            F.min_by(F.struct(*[F.col(c) for c in with_next]), F.struct(*[F.col(c) for c in (order_cols or [key])])).alias(
+                "__firstvals"
+            )
+        )
     totals = b.groupBy("__b").agg(*aggs)
     before = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     off_cols = ["__b", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}") for c in sums]]
@@ -52,12 +58,21 @@ def running_totals(
     # one row per range: at most `buckets` rows, a proven bound for broadcasting
     offsets = totals.select(*off_cols)
     out = b.join(F.broadcast(offsets), "__b")
-    inside = Window.partitionBy("__b").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = order_cols or [key]
+    inside = Window.partitionBy("__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = [F.col(c) for c in b.columns if c != "__b"]
     cols += [(F.col(f"__o_{c}") + F.sum(c).over(inside)).alias(prefix + c) for c in sums]
     if with_next:
-        lead_w = Window.partitionBy("__b").orderBy(key)
+        lead_w = Window.partitionBy("__b").orderBy(*order)
         for c in with_next:
             ln = F.lead(F.struct(F.col(c).alias("v"))).over(lead_w)
             cols.append(F.when(ln.isNotNull(), ln["v"]).otherwise(F.col("__nextvals")[c]).alias(f"next_{c}"))
     return out.select(*cols)
+
+
+def row_numbers(df: DataFrame, key: str, order_cols: list[str], out: str = "row_number") -> DataFrame:
+    """Add a 1-based position in ``order_cols`` order (``key``: a numeric column
+    non-decreasing in that order, used to cut ranges)."""
+    counted = df.withColumn("__one", F.lit(1).cast("long"))
+    ranked = running_totals(counted, key, ["__one"], prefix="__cum", order_cols=order_cols)
+    return ranked.withColumnRenamed("__cum__one", out).drop("__one")
