@@ -106,16 +106,29 @@ INGEST_COLUMNS = [
 ]
 
 
+def consumed_nonces(checked: DataFrame, ttl_seconds: int = auth.NONCE_TTL_SECONDS) -> DataFrame:
+    """Nonces stored by checked requests (valid body, fresh, not a replay), with their expiry."""
+    used = checked.where(
+        F.col("reject_reason").isNull() & (F.col("fresh") == "ok") & ~F.coalesce(F.col("replay"), F.lit(False))
+    )
+    return used.select(
+        "scope",
+        F.lower(F.btrim("nonce", F.lit(auth.WS_CHARS))).alias("nonce"),
+        F.timestamp_seconds(F.unix_seconds("received_at") + F.lit(ttl_seconds)).alias("expires_at"),
+    )
+
+
 def accepted_events(
     requests: DataFrame,
     stored: DataFrame,
     require_signature: bool = False,
     secret: str = auth.DEFAULT_SECRET,
+    checked: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """``(events, rejects)``: typed event rows of accepted requests, and rejected
     requests with their reason."""
     if require_signature:
-        checked = authentication_status(requests, stored, secret)
+        checked = checked if checked is not None else authentication_status(requests, stored, secret)
         ok = F.col("status") == "ok"
         reason = F.when(F.col("status") == "invalid_body", F.col("reject_reason")).otherwise(F.col("status"))
     else:
