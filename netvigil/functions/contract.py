@@ -70,6 +70,8 @@ META_CANDIDATES: dict[str, tuple[str, ...]] = {
     "proto": ("Protocol", "proto"),
 }
 
+META_FIELDS: tuple[str, ...] = ("event_time", "src_ip", "dst_ip", "src_port", "dst_port", "proto")
+
 DEFAULT_IP = "0.0.0.0"
 LABEL = "Label"
 BENIGN = "BENIGN"

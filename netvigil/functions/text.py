@@ -1,16 +1,10 @@
-"""Name normalization and key lookup over flow records.
-
-A flow record is a ``map<string,string>`` from normalized key to value text,
-with a lower-cased twin for case-insensitive lookups; every lookup is a plain
-map access inside the codegen'd stage.
-"""
+"""White-space handling and name normalization as column expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netvigil.functions.sqltext import sql_str
 
 # Unicode white space as Python's str.isspace() sees it (Java's (?U)\s plus
 # the four information separators U+001C..U+001F).
@@ -35,38 +29,3 @@ def normalize_name(c: Column) -> Column:
 def is_blank(c: Column) -> Column:
     """True for an empty or all-white-space text (null stays null)."""
     return strip_ws(c) == F.lit("")
-
-
-def strip_ws_sql(x: str) -> str:
-    return f"btrim({x}, {sql_str(WS_CHARS)})"
-
-
-def not_blank_sql(x: str) -> str:
-    return f"(length({strip_ws_sql(x)}) > 0)"
-
-
-def pick_value_sql(record: str, record_lower: str, names: tuple[str, ...], null_ends_exact: bool) -> str:
-    """SQL for the first candidate with a non-blank value: exact key first, then any case.
-
-    ``record`` maps normalized keys to value text; ``record_lower`` is the
-    same keyed by lower case (last wins).  With ``null_ends_exact`` a JSON null
-    under the exact key counts as chosen (the result stays null); otherwise
-    nulls are skipped like blanks.  No candidate gives null.
-    """
-    branches = []
-    for name in names:
-        ex = f"try_element_at({record}, {sql_str(name)})"
-        if null_ends_exact:
-            ex_ok = f"(map_contains_key({record}, {sql_str(name)}) AND ({ex} IS NULL OR {not_blank_sql(ex)}))"
-        else:
-            ex_ok = f"({ex} IS NOT NULL AND {not_blank_sql(ex)})"
-        ci = f"try_element_at({record_lower}, {sql_str(name.lower())})"
-        ci_ok = f"({ci} IS NOT NULL AND {not_blank_sql(ci)})"
-        branches.append(f"WHEN {ex_ok} THEN {ex}")
-        branches.append(f"WHEN {ci_ok} THEN {ci}")
-    return "CASE " + " ".join(branches) + " ELSE CAST(NULL AS STRING) END"
-
-
-def pick_value(record: Column, record_lower: Column, names: tuple[str, ...], null_ends_exact: bool) -> Column:
-    """Column form of :func:`pick_value_sql` over columns named ``record`` and ``record_lower``."""
-    return F.expr(pick_value_sql("record", "record_lower", names, null_ends_exact))

@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netvigil.functions.contract import (
-    DEFAULT_IP,
-    FEATURE_COLUMNS,
-    FEATURES,
-    META_CANDIDATES,
-    candidates,
-)
+from netvigil.functions.contract import DEFAULT_IP, FEATURE_COLUMNS, FEATURES, META_FIELDS
 from netvigil.functions.numbers import finite_number_columns, to_port
-from netvigil.functions.text import pick_value, pick_value_sql
 from netvigil.functions.times import parse_free_time
 from netvigil.sources.flow_json import parse_json_body
 
@@ -29,7 +22,7 @@ def posted_flows(posts: DataFrame) -> DataFrame:
     """One row per flow object of each accepted body, with the sent entries.
 
     Columns: ``post_id, flow_index, received_at, sensor_host, sent, record,
-    record_lower`` (see :func:`netvigil.sources.flow_json.parse_json_body`).
+    picked`` (see :func:`netvigil.sources.flow_json.parse_json_body`).
     """
     parsed = parse_posts(posts)
     return parsed.where(F.col("parsed.reason").isNull()).select(
@@ -44,7 +37,7 @@ def posted_flows(posts: DataFrame) -> DataFrame:
         "sensor_host",
         F.col("flow.sent").alias("sent"),
         F.col("flow.record").alias("record"),
-        F.col("flow.record_lower").alias("record_lower"),
+        F.col("flow.picked").alias("picked"),
     )
 
 
@@ -57,61 +50,43 @@ def rejected_posts(posts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- resolution
 
+META = ["src_ip", "src_port", "dst_ip", "dst_port", "proto", "flow_id"]
+_N = len(FEATURES)
 
-def feature_text_columns(record: Column, record_lower: Column) -> list[Column]:
-    """The chosen text of the 34 contract features of a normalized record.
-
-    Each feature takes its contract name, then its aliases; per candidate the
-    exact key, then any key equal ignoring case; the first non-blank value is
-    read (junk reads as 0.0 and does not fall through to an alias).
-    """
-    return [
-        F.expr(pick_value_sql("record", "record_lower", candidates(feat), null_ends_exact=True)).alias(name)
-        for feat, name in zip(FEATURES, FEATURE_COLUMNS)
-    ]
 
+def _picked(i: int) -> Column:
+    return F.col("picked")[i]
 
-def meta_columns(record: Column, record_lower: Column) -> list[Column]:
-    """Addresses, ports and protocol of a normalized record, with service defaults."""
-    src = pick_value(record, record_lower, META_CANDIDATES["src_ip"], null_ends_exact=False)
-    dst = pick_value(record, record_lower, META_CANDIDATES["dst_ip"], null_ends_exact=False)
-    sport = pick_value(record, record_lower, META_CANDIDATES["src_port"], null_ends_exact=False)
-    dport = pick_value(record, record_lower, META_CANDIDATES["dst_port"], null_ends_exact=False)
-    proto = pick_value(record, record_lower, META_CANDIDATES["proto"], null_ends_exact=False)
-    return [
-        F.coalesce(src, F.lit(DEFAULT_IP)).alias("src_ip"),
-        to_port(sport).alias("src_port"),
-        F.coalesce(dst, F.lit(DEFAULT_IP)).alias("dst_ip"),
-        to_port(dport).alias("dst_port"),
-        proto.alias("proto"),
-        F.lit(None).cast("long").alias("flow_id"),
-    ]
 
+def _meta(name: str) -> Column:
+    return _picked(_N + META_FIELDS.index(name))
 
-def event_time_column(record: Column, record_lower: Column, fallback: Column) -> Column:
-    """Event time from the first non-blank time field, else ``fallback``."""
-    text = pick_value(record, record_lower, META_CANDIDATES["event_time"], null_ends_exact=False)
-    return F.coalesce(parse_free_time(text), fallback).alias("event_time")
 
+def resolve_records(flows: DataFrame, ids: list[str], fallback_time: Column) -> DataFrame:
+    """Metadata, event time and the 34 unrounded features from each row's ``picked`` texts.
 
-META = ["src_ip", "src_port", "dst_ip", "dst_port", "proto", "flow_id"]
+    Features read as finite numbers (absent or junk gives 0.0); addresses
+    default to 0.0.0.0; ports truncate toward zero; the event time falls back
+    to ``fallback_time``.
+    """
+    picked = flows.select(
+        *ids,
+        F.coalesce(parse_free_time(_meta("event_time")), fallback_time).alias("event_time"),
+        F.coalesce(_meta("src_ip"), F.lit(DEFAULT_IP)).alias("src_ip"),
+        to_port(_meta("src_port")).alias("src_port"),
+        F.coalesce(_meta("dst_ip"), F.lit(DEFAULT_IP)).alias("dst_ip"),
+        to_port(_meta("dst_port")).alias("dst_port"),
+        _meta("proto").alias("proto"),
+        F.lit(None).cast("long").alias("flow_id"),
+        *[_picked(i).alias(c) for i, c in enumerate(FEATURE_COLUMNS)],
+    )
+    return finite_number_columns(picked, list(FEATURE_COLUMNS), [*ids, "event_time", *META])
 
 
 def resolved_flows(posts: DataFrame) -> DataFrame:
     """Posted flows with metadata, event time and the 34 unrounded features."""
     flows = posted_flows(posts)
-    rec, low = F.col("record"), F.col("record_lower")
-    keep = ["post_id", "flow_index", "received_at", "sensor_host", "event_time", *META]
-    picked = flows.select(
-        "post_id",
-        "flow_index",
-        "received_at",
-        "sensor_host",
-        event_time_column(rec, low, F.col("received_at")),
-        *meta_columns(rec, low),
-        *feature_text_columns(rec, low),
-    )
-    return finite_number_columns(picked, list(FEATURE_COLUMNS), keep)
+    return resolve_records(flows, ["post_id", "flow_index", "received_at", "sensor_host"], F.col("received_at"))
 
 
 def features_map(cols: tuple[str, ...] = FEATURE_COLUMNS) -> Column:

@@ -25,10 +25,28 @@ def test_json_bodies_shapes():
     flow = _parse_one('{" Dst  Port ":"80","dst port":null,"x":1e999,"x":2.50,"t":true}')["flows"][0]
     assert dict(flow["sent"])["x"] == "2.50"  # numbers as written, last repeat wins
     assert dict(flow["record"])["Dst Port"] == "80"
-    assert dict(flow["record_lower"])["dst port"] is None  # later key wins on collision
     assert dict(flow["sent"])["t"] == "true"
 
 
+def test_feature_and_meta_picking():
+    from netvigil.functions.contract import FEATURES, META_FIELDS
+    from netvigil.sources.flow_json import pick_fields
+
+    n = len(FEATURES)
+    # exact key blank falls through to an alias; a junk value under the name does not
+    got = pick_fields({"Destination Port": " ", "Dst Port": "80", "Flow Bytes/s": "junk", "FlowBytes/s": "5"})
+    assert got[FEATURES.index("Destination Port")] == "80"
+    assert got[FEATURES.index("Flow Bytes/s")] == "junk"
+    # a JSON null under the exact feature key ends the search
+    got = pick_fields({"Destination Port": None, "Dst Port": "80"})
+    assert got[FEATURES.index("Destination Port")] is None
+    # metadata skips nulls and tries any case; dst_ip is not a candidate
+    got = pick_fields({"Source IP": None, "src ip": "10.0.0.1", "dst_ip": "10.0.0.2", "DEST_PORT": "443.9"})
+    assert got[n + META_FIELDS.index("src_ip")] == "10.0.0.1"
+    assert got[n + META_FIELDS.index("dst_ip")] is None
+    assert got[n + META_FIELDS.index("dst_port")] == "443.9"
+
+
 def test_numbers_are_finite(spark):
     vals = [None, "", "  ", "NaN", "-Infinity", "1e999", "1d", "0x1p3", "junk", " 1.5 ", "-1", "1_000", "true", "false", "5.", ".5", "1__0"]
     want = [0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1.5, -1.0, 1000.0, 1.0, 0.0, 5.0, 0.5, 0.0]
