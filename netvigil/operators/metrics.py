@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from netvigil.functions.contract import MLP_THRESHOLD
 from netvigil.operators.ranking import running_totals
+from netvigil.sources.tables import materialize
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 HIST_BINS = 100
@@ -54,16 +55,6 @@ def confusion(pred: DataFrame, threshold: float = MLP_THRESHOLD) -> DataFrame:
     return agg.select("tn", "fp", "fn", "tp", rate("tp", "fn").alias("tpr"), rate("fp", "tn").alias("fpr"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and read it back.
-
-    Used where one input feeds several passes (quantile cuts, totals, the
-    final pass): upstream work runs once, and the lineage is cut so a lost
-    executor does not recompute it.
-    """
-    return df.checkpoint(eager=True)
-
-
 def score_counts(pred: DataFrame) -> DataFrame:
     """One row per distinct score: positives and negatives at it, and the descending key."""
     per = pred.groupBy("score").agg(

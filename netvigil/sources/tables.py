@@ -42,3 +42,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; streaming and store jobs need a shared folder")
     return os.path.join(base, "netvigil", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several passes: the upstream
+    work runs once, and the lineage is cut so a lost executor re-reads the
+    written table instead of recomputing it.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
