@@ -164,8 +164,9 @@ def _assign_flows(idle_ms: int, active_ms: int):
     return run
 
 
-def assemble(packets: DataFrame, idle_ms: int = IDLE_MS, active_ms: int = ACTIVE_MS) -> DataFrame:
-    """Two-way flows of ``packets`` (repeated packet ids count once)."""
+def assign(packets: DataFrame, idle_ms: int = IDLE_MS, active_ms: int = ACTIVE_MS) -> DataFrame:
+    """Each distinct packet with its conversation key ``conv``, time ``t`` (ms),
+    its flow's first time ``flow_first`` and direction ``fwd``."""
     sport = F.coalesce(F.col("src_port"), F.lit(0)).cast("int")
     dport = F.coalesce(F.col("dst_port"), F.lit(0)).cast("int")
     rows = packets.select(
@@ -179,11 +180,20 @@ def assemble(packets: DataFrame, idle_ms: int = IDLE_MS, active_ms: int = ACTIVE
         F.col("protocol").cast("int").alias("protocol"),
         F.col("size").cast("int").alias("size"),
     )
-    scanned = (
+    return (
         rows.repartition("conv")
         .sortWithinPartitions("conv", "t", "packet_id")
         .mapInArrow(_assign_flows(idle_ms, active_ms), _SCAN_SCHEMA)
     )
+
+
+def assemble(packets: DataFrame, idle_ms: int = IDLE_MS, active_ms: int = ACTIVE_MS) -> DataFrame:
+    """Two-way flows of ``packets`` (repeated packet ids count once)."""
+    return flow_stats(assign(packets, idle_ms, active_ms))
+
+
+def flow_stats(scanned: DataFrame, keep_conv: bool = False) -> DataFrame:
+    """Per-flow statistics of :func:`assign` output (grouped on the same partitioning)."""
     size = F.col("size").cast("long")
     agg = scanned.groupBy("conv", "flow_first").agg(
         F.min_by(F.struct("src_ip", "src_port", "dst_ip", "dst_port", "protocol"), F.struct("t", "packet_id")).alias("e"),
@@ -196,6 +206,7 @@ def assemble(packets: DataFrame, idle_ms: int = IDLE_MS, active_ms: int = ACTIVE
         F.coalesce(F.stddev_samp(size), F.lit(0.0)).alias("bidirectional_stddev_ps"),
     )
     return agg.select(
+        *(["conv"] if keep_conv else []),
         F.col("e.src_ip").alias("src_ip"),
         F.col("e.src_port").alias("src_port"),
         F.col("e.dst_ip").alias("dst_ip"),
