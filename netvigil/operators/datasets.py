@@ -11,6 +11,7 @@ from netvigil.functions.contract import BENIGN, FEATURE_COLUMNS, FEATURES, HELD_
 from netvigil.functions.numbers import finite_number_columns
 from netvigil.functions.text import WS_CHARS
 from netvigil.sources.csv_lines import _width, data_lines, file_headers, header_position_sql
+from netvigil.sources.tables import spread
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -80,7 +81,7 @@ def _bound_lines(lines: DataFrame, require_features: bool) -> DataFrame:
     width = _width(lines)
     heads = labeled_headers(lines, width)
     check_headers(heads, require_features)
-    data = data_lines(lines, width)
+    data = data_lines(spread(lines), width)
     # The header table holds one row per file; the join lets adaptive execution
     # broadcast it when its measured size is small.
     return data.join(heads, "file_name")
@@ -142,46 +143,63 @@ def ranked(df: DataFrame, hash_col: str, group: list[str] | None = None, out: st
     return joined.withColumn(out, (F.col("__off") + F.row_number().over(local)).cast("long")).drop("__b", "__off")
 
 
-def benign_split(clean: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
-    """Benign rows with ``split``: exactly ceil(fraction * n) 'test' rows, chosen by seeded hash."""
-    benign = clean.where(F.col("label") == BENIGN).withColumn("__h", seeded_hash("split", seed))
-    n = benign.groupBy().agg(F.count(F.lit(1)).alias("__total"))
-    r = ranked(benign, "__h").crossJoin(F.broadcast(n))
-    quota = F.ceil(F.col("__total") * _exact(fraction))
-    return r.withColumn("split", F.when(F.col("rank") <= quota, "test").otherwise("train")).drop(
-        "__h", "rank", "__total"
-    )
+def split_quotas(clean: DataFrame, fraction: float = TEST_FRACTION) -> DataFrame:
+    """Per label: row count and test quota.
 
-
-def attack_quotas(known: DataFrame, fraction: float = TEST_FRACTION) -> DataFrame:
-    """Per known-attack label: its test quota (floors plus largest remainders, ties by label)."""
-    per = known.groupBy("label").agg(F.count(F.lit(1)).alias("n_l"))
+    Benign rows get ceil(fraction * n); known attacks share ceil(fraction * m)
+    by floors plus largest remainders (ties by label); held-out kinds are all
+    test.  A small table: one row per label.
+    """
+    per = clean.groupBy("label").agg(F.count(F.lit(1)).alias("n_l"))
+    is_benign = F.col("label") == BENIGN
+    is_held = F.col("label").isin(*HELD_OUT_LABELS)
+    known = per.where(~is_benign & ~is_held)
     tot = Window.partitionBy()
-    per = per.withColumn("m", F.sum("n_l").over(tot))
-    per = per.withColumn("t", F.ceil(F.col("m") * _exact(fraction)).cast("long"))
+    known = known.withColumn("m", F.sum("n_l").over(tot))
+    known = known.withColumn("t", F.ceil(F.col("m") * _exact(fraction)).cast("long"))
     # exact integer arithmetic: share = t * n_l / m
-    per = per.withColumn("base", F.floor(F.col("t") * F.col("n_l") / F.col("m")))
-    per = per.withColumn("rem", F.col("t") * F.col("n_l") - F.col("base") * F.col("m"))
-    order = Window.partitionBy().orderBy(F.desc("rem"), F.asc("label"))
-    per = per.withColumn("rr", F.row_number().over(order))
+    known = known.withColumn("base", F.floor(F.col("t") * F.col("n_l") / F.col("m")))
+    known = known.withColumn("rem", F.col("t") * F.col("n_l") - F.col("base") * F.col("m"))
+    known = known.withColumn("rr", F.row_number().over(Window.partitionBy().orderBy(F.desc("rem"), F.asc("label"))))
     left = F.col("t") - F.sum("base").over(tot)
-    return per.select("label", "n_l", (F.col("base") + F.when(F.col("rr") <= left, 1).otherwise(0)).alias("quota"))
+    known = known.select("label", "n_l", (F.col("base") + F.when(F.col("rr") <= left, 1).otherwise(0)).alias("quota"))
+    benign = per.where(is_benign).select("label", "n_l", F.ceil(F.col("n_l") * _exact(fraction)).cast("long").alias("quota"))
+    held = per.where(is_held).select("label", "n_l", F.col("n_l").cast("long").alias("quota"))
+    return known.unionByName(benign).unionByName(held)
 
 
-def attack_split(clean: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
-    """Known-attack rows with ``split``, exact seeded quotas per label."""
-    known = clean.where((F.col("label") != BENIGN) & ~F.col("label").isin(*HELD_OUT_LABELS))
-    quotas = attack_quotas(known, fraction)
-    singles = quotas.where(F.col("n_l") == 1).select("label").limit(5).collect()
+def _check_quotas(quotas: DataFrame) -> None:
+    singles = quotas.where(
+        (F.col("n_l") == 1) & (F.col("label") != BENIGN) & ~F.col("label").isin(*HELD_OUT_LABELS)
+    ).select("label").limit(5).collect()
     if singles:
         raise ValueError("a known attack label has a single row: " + ", ".join(r["label"] for r in singles))
-    h = known.withColumn("__h", seeded_hash("split", seed))
+
+
+def with_split(clean: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
+    """Every cleaned row with ``split`` in one pass: rows ranked by seeded hash within
+    their label, the first ``quota`` of each label going to test."""
+    quotas = split_quotas(clean, fraction)
+    _check_quotas(quotas)
+    h = clean.withColumn("__h", seeded_hash("split", seed))
+    # one row per label kind: small enough for adaptive execution to broadcast
     r = ranked(h, "__h", ["label"]).join(quotas.select("label", "quota"), "label")
     return r.withColumn("split", F.when(F.col("rank") <= F.col("quota"), "test").otherwise("train")).drop(
         "__h", "rank", "quota"
     )
 
 
+def benign_split(clean: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
+    """Benign rows with ``split``: exactly ceil(fraction * n) 'test' rows, chosen by seeded hash."""
+    return with_split(clean.where(F.col("label") == BENIGN), seed, fraction)
+
+
+def attack_split(clean: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
+    """Known-attack rows with ``split``, exact seeded quotas per label."""
+    known = clean.where((F.col("label") != BENIGN) & ~F.col("label").isin(*HELD_OUT_LABELS))
+    return with_split(known, seed, fraction)
+
+
 def holdout_side(clean: DataFrame) -> DataFrame:
     return clean.withColumn("side", F.when(F.col("label").isin(*HELD_OUT_LABELS), "test").otherwise("split"))
 
@@ -189,9 +207,7 @@ def holdout_side(clean: DataFrame) -> DataFrame:
 def train_test(clean: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
     """All cleaned rows with ``y`` and ``split``: benign and known attacks split 80/20,
     held-out attack kinds all in test."""
-    held = clean.where(F.col("label").isin(*HELD_OUT_LABELS)).withColumn("split", F.lit("test"))
-    out = benign_split(clean, seed, fraction).unionByName(attack_split(clean, seed, fraction)).unionByName(held)
-    return out.withColumn("y", (F.col("label") != BENIGN).cast("int"))
+    return with_split(clean, seed, fraction).withColumn("y", (F.col("label") != BENIGN).cast("int"))
 
 
 def shuffled_positions(rows: DataFrame, seed: int = SEED) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from netvigil.functions.times import iso_utc
 from netvigil.operators import auth
-from netvigil.sources.tables import read_table
+from netvigil.sources.tables import read_table, spread
 
 EXPIRY_AS_OF = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 SIGN_TS = 1773014400
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ingest_requests")
+    return spread(read_table(spark, data_dir, "ingest_requests"))
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,14 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = work_dir(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A small table stored as one row group scans as a single partition; it is
+    round-robined over the default parallelism.  Large inputs already scan as
+    many partitions and are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
