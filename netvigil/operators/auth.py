@@ -68,9 +68,8 @@ def _is_number(kind: Column) -> Column:
     return kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
 
 
-def _type_ok(kind_name: str, v: Column) -> Column:
-    k = _kind(v)
-    s = _text(v)
+def _type_ok(kind_name: str, k: Column, s: Column, num: Column) -> Column:
+    """Whether a field of JSON kind ``k`` (text ``s``, numeric value ``num``) has the declared type."""
     if kind_name == "string":
         return k == "STRING"
     if kind_name == "object":
@@ -78,14 +77,9 @@ def _type_ok(kind_name: str, v: Column) -> Column:
     if kind_name == "number":
         return _is_number(k) | ((k == "STRING") & s.rlike(NUMBER_TEXT))
     if kind_name == "integer":
-        num = F.try_variant_get(v, "$", "double")
-        integral = _is_number(k) & (num == F.floor(num))
-        return integral | ((k == "STRING") & s.rlike(r"^\s*[+-]?\d+\s*$"))
+        return (_is_number(k) & (num == F.floor(num))) | ((k == "STRING") & s.rlike(r"^\s*[+-]?\d+\s*$"))
     if kind_name == "boolean":
-        num = F.try_variant_get(v, "$", "double")
-        return (k == "BOOLEAN") | (_is_number(k) & num.isin(0.0, 1.0)) | (
-            (k == "STRING") & F.lower(s).isin("true", "false")
-        )
+        return (k == "BOOLEAN") | (_is_number(k) & num.isin(0.0, 1.0)) | ((k == "STRING") & F.lower(s).isin("true", "false"))
     if kind_name == "datetime":
         return (k == "STRING") & F.btrim(s, F.lit(WS_CHARS)).rlike(ISO_DATETIME) & parse_free_time(s).isNotNull()
     raise ValueError(kind_name)
@@ -106,36 +100,52 @@ def parse_event_bodies(requests: DataFrame) -> DataFrame:
     """Add ``doc`` (the body as a variant) and ``reject_reason`` (null when valid).
 
     Checks, first failing wins: not_object, unknown_field, missing_field,
-    bad_type, too_long.
+    bad_type, too_long.  Field values are extracted once per row in narrow
+    projections before the checks read them.
     """
-    doc = F.try_parse_json(F.col("body"))
-    df = requests.withColumn("doc", doc)
-    is_obj = F.col("doc").isNotNull() & _kind(F.col("doc")).startswith("OBJECT")
-    keys = F.json_object_keys(F.col("body"))
-    allowed = F.array(*[F.lit(k) for k in EVENT_FIELDS])
-    unknown = F.size(F.array_except(keys, allowed)) > 0
+    base_cols = requests.columns
+    df = requests.withColumn("doc", F.try_parse_json(F.col("body")))
+    # stage 1: each field's variant value, and the body's key list
+    df = df.select(
+        *base_cols,
+        "doc",
+        F.json_object_keys(F.col("body")).alias("__keys"),
+        *[_vget(F.col("doc"), f).alias(f"__v_{f}") for f in EVENT_FIELDS],
+    )
+    # stage 2: kind, text and numeric value of each field
+    df = df.select(
+        *base_cols,
+        "doc",
+        "__keys",
+        (F.col("doc").isNotNull() & _kind(F.col("doc")).startswith("OBJECT")).alias("is_object"),
+        *[_kind(F.col(f"__v_{f}")).alias(f"__k_{f}") for f in EVENT_FIELDS],
+        *[_text(F.col(f"__v_{f}")).alias(f"__s_{f}") for f in EVENT_FIELDS],
+        *[F.try_variant_get(F.col(f"__v_{f}"), "$", "double").alias(f"__n_{f}") for f in EVENT_FIELDS],
+    )
 
     def present(f: str) -> Column:
-        v = _vget(F.col("doc"), f)
-        return v.isNotNull() & (_kind(v) != "VOID")
+        return F.col(f"__k_{f}").isNotNull() & (F.col(f"__k_{f}") != "VOID")
 
+    allowed = F.array(*[F.lit(k) for k in EVENT_FIELDS])
+    unknown = F.size(F.array_except(F.col("__keys"), allowed)) > 0
     missing = F.lit(False)
     for f in REQUIRED_FIELDS:
         missing = missing | ~present(f)
     bad = F.lit(False)
     for f, kind in EVENT_FIELDS.items():
-        bad = bad | (present(f) & ~F.coalesce(_type_ok(kind, _vget(F.col("doc"), f)), F.lit(False)))
+        ok = _type_ok(kind, F.col(f"__k_{f}"), F.col(f"__s_{f}"), F.col(f"__n_{f}"))
+        bad = bad | (present(f) & ~F.coalesce(ok, F.lit(False)))
     long_ = F.lit(False)
     for f, n in MAX_LENGTHS.items():
-        long_ = long_ | (present(f) & (F.length(_text(_vget(F.col("doc"), f))) > n))
+        long_ = long_ | (present(f) & (F.length(F.col(f"__s_{f}")) > n))
     reason = (
-        F.when(~is_obj, F.lit("not_object"))
+        F.when(~F.col("is_object"), F.lit("not_object"))
         .when(unknown, F.lit("unknown_field"))
         .when(missing, F.lit("missing_field"))
         .when(bad, F.lit("bad_type"))
         .when(long_, F.lit("too_long"))
     )
-    return df.withColumn("is_object", is_obj).withColumn("reject_reason", reason)
+    return df.select(*base_cols, "doc", "is_object", reason.alias("reject_reason"))
 
 
 def typed_event_columns(doc: Column) -> list[Column]:
