@@ -46,3 +46,25 @@ def test_shuffle_positions_are_a_permutation(spark, sf001):
     n = pos.count()
     row = pos.agg(F.min("position"), F.max("position"), F.countDistinct("position"), F.count_if(F.col("role") == "validation")).first()
     assert tuple(row) == (1, n, n, n - math.floor(0.8 * n))
+
+
+def test_written_sets_round_trip(spark, sf001, tmp_path):
+    from netvigil.plans import datasets_io
+    from netvigil.sources.store import read_dataset_csv
+
+    counts = {(r["split"], r["y"]): r["rows"] for r in datasets_io.write_train_test_sets(spark, sf001, str(tmp_path)).collect()}
+    back = read_dataset_csv(spark, str(tmp_path / "train"))
+    assert back.count() == counts[("train", 0)] + counts[("train", 1)]
+    assert (tmp_path / "scaler.json").exists()
+    sets = datasets_io.write_clean_sets(spark, sf001, str(tmp_path / "clean"))
+    total = sets.where(F.col("file_name").isNull()).first()
+    assert read_dataset_csv(spark, str(tmp_path / "clean" / "benign")).count() == total["benign_rows"]
+
+
+def test_csv_round_trip_is_identity(spark, sf001):
+    from netvigil.plans import datasets_io
+
+    lines = spark.read.parquet(os.path.join(sf001, "labeled_csv_lines.parquet"))
+    want = ds.clean_rows(lines)
+    got = datasets_io.dataset_csv_io(spark, sf001)
+    assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
