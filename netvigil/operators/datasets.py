@@ -11,7 +11,7 @@ from netvigil.functions.contract import BENIGN, FEATURE_COLUMNS, FEATURES, HELD_
 from netvigil.functions.numbers import finite_number_columns
 from netvigil.functions.text import WS_CHARS
 from netvigil.sources.csv_lines import _width, data_lines, file_headers, header_position_sql
-from netvigil.sources.tables import spread
+from netvigil.sources.tables import materialize, spread
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -178,7 +178,12 @@ def _check_quotas(quotas: DataFrame) -> None:
 
 def with_split(clean: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
     """Every cleaned row with ``split`` in one pass: rows ranked by seeded hash within
-    their label, the first ``quota`` of each label going to test."""
+    their label, the first ``quota`` of each label going to test.
+
+    The rows feed three passes (label counts, the quota check, the ranking),
+    so they are written once to the shared checkpoint folder first.
+    """
+    clean = materialize(clean, "split-input")
     quotas = split_quotas(clean, fraction)
     _check_quotas(quotas)
     h = clean.withColumn("__h", seeded_hash("split", seed))
