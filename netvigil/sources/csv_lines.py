@@ -31,11 +31,12 @@ def _schema(width: int) -> str:
 def _fields(line: Column, width: int) -> Column:
     """The first ``width`` CSV fields of a line: '' for an empty field, null past the line's end."""
     parsed = F.from_csv(line, _schema(width), CSV_OPTIONS)
-    raw = F.array(*[parsed[f"c{i}"] for i in range(width)])
     # the CSV reader returns null for an empty field; fields that exist on the
     # line (commas outside quoted sections, plus one) are empty text instead
     present = F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ",", -1))
-    return F.transform(raw, lambda x, i: F.when(x.isNull() & (i < present), F.lit("")).otherwise(x))
+    return F.array(
+        *[F.when(parsed[f"c{i}"].isNull() & (present > i), F.lit("")).otherwise(parsed[f"c{i}"]) for i in range(width)]
+    )
 
 
 def file_headers(lines: DataFrame, width: int, keep: str = "first") -> DataFrame:
