@@ -46,9 +46,12 @@ def float32(c: Column) -> Column:
     return c.cast("float")
 
 
-def finite_number_columns(df, names: list[str], keep: list[str]):
+def finite_number_columns(df, names: list[str], keep: list[str], booleans: bool = False):
     """Replace text columns ``names`` by finite doubles, in three narrow projections.
 
+    With ``booleans`` the text is that of JSON values, where true and false read
+    as 1 and 0; in a CSV file they are words like any other.
+
     Trimming, decimal parsing and the finite check are separate projections so
     each stage stays small enough for whole-stage code generation.
     """
@@ -72,11 +75,6 @@ def finite_number_columns(df, names: list[str], keep: list[str]):
     out = []
     for n in names:
         raw, d = F.col(f"__raw_{n}"), F.col(f"__d_{n}")
-        out.append(
-            F.when(raw == F.lit("true"), F.lit(1.0))
-            .when(raw == F.lit("false"), F.lit(0.0))
-            .when(d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(0.0))
-            .otherwise(d)
-            .alias(n)
-        )
+        number = finite_or_zero(d)
+        out.append((F.when(raw == "true", 1.0).when(raw == "false", 0.0).otherwise(number) if booleans else number).alias(n))
     return parsed.select(*keep, *out)

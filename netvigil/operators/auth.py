@@ -96,6 +96,13 @@ def _bool_value(v: Column) -> Column:
     )
 
 
+def standard_json(body: Column) -> Column:
+    """The body with bare ``NaN`` and ``Infinity`` tokens quoted; senders write them, strict JSON has none."""
+    rest_outside_strings = r'(?=(?:[^"\\]|"(?:[^"\\]|\\.)*+")*+$)'
+    bare = r'(?<![\w"])(-?Infinity|NaN)(?![\w"])' + rest_outside_strings
+    return F.when(body.contains("Infinity") | body.contains("NaN"), F.regexp_replace(body, bare, '"$1"')).otherwise(body)
+
+
 def parse_event_bodies(requests: DataFrame) -> DataFrame:
     """Add ``doc`` (the body as a variant) and ``reject_reason`` (null when valid).
 
@@ -104,12 +111,13 @@ def parse_event_bodies(requests: DataFrame) -> DataFrame:
     projections before the checks read them.
     """
     base_cols = requests.columns
-    df = requests.withColumn("doc", F.try_parse_json(F.col("body")))
+    df = requests.withColumn("__json", standard_json(F.col("body")))
+    df = df.withColumn("doc", F.try_parse_json("__json"))
     # stage 1: each field's variant value, and the body's key list
     df = df.select(
         *base_cols,
         "doc",
-        F.json_object_keys(F.col("body")).alias("__keys"),
+        F.json_object_keys(F.col("__json")).alias("__keys"),
         *[_vget(F.col("doc"), f).alias(f"__v_{f}") for f in EVENT_FIELDS],
     )
     # stage 2: kind, text and numeric value of each field
@@ -157,14 +165,18 @@ def typed_event_columns(doc: Column) -> list[Column]:
     def num(f: str) -> Column:
         return F.btrim(_text(g(f)), F.lit(WS_CHARS)).try_cast("double")
 
+    def whole(f: str, kind: str) -> Column:
+        # exact for every 64-bit value; null when it does not fit the column
+        return F.btrim(_text(g(f)), F.lit(WS_CHARS)).try_cast("decimal(38,6)").try_cast(kind)
+
     return [
         parse_free_time(_text(g("event_time"))).alias("event_time"),
         _text(g("sensor_name")).alias("sensor_name"),
-        num("flow_id").cast("long").alias("flow_id"),
+        whole("flow_id", "long").alias("flow_id"),
         _text(g("src_ip")).alias("src_ip"),
-        num("src_port").cast("int").alias("src_port"),
+        whole("src_port", "int").alias("src_port"),
         _text(g("dst_ip")).alias("dst_ip"),
-        num("dst_port").cast("int").alias("dst_port"),
+        whole("dst_port", "int").alias("dst_port"),
         _text(g("proto")).alias("proto"),
         num("mlp_score").alias("mlp_score"),
         _bool_value(g("mlp_anom")).alias("mlp_anom_in"),
@@ -191,12 +203,12 @@ def verdict_columns() -> list[Column]:
 def conformed_features(df: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``features``: exactly the 34 contract keys from the body's features_json
     (exact key, numbers read safely, others 0.0)."""
-    fj = F.get_json_object(F.col("body"), "$.features_json")
+    fj = F.get_json_object(standard_json(F.col("body")), "$.features_json")
     m = F.from_json(fj, "map<string,string>")
     picked = df.select(
         *keep, *[F.try_element_at(m, F.lit(f)).alias(c) for f, c in zip(FEATURES, FEATURE_COLUMNS)]
     )
-    nums = finite_number_columns(picked, list(FEATURE_COLUMNS), keep)
+    nums = finite_number_columns(picked, list(FEATURE_COLUMNS), keep, booleans=True)
     fmap = F.map_from_arrays(F.array(*[F.lit(f) for f in FEATURES]), F.array(*[F.col(c) for c in FEATURE_COLUMNS]))
     return nums.select(*keep, fmap.alias("features"))
 

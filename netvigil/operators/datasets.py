@@ -11,7 +11,7 @@ from netvigil.functions.contract import BENIGN, FEATURE_COLUMNS, FEATURES, HELD_
 from netvigil.functions.numbers import finite_number_columns
 from netvigil.functions.text import WS_CHARS
 from netvigil.sources.csv_lines import _width, data_lines, file_headers, header_position_sql
-from netvigil.sources.tables import materialize, spread
+from netvigil.sources.tables import materialize
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -81,7 +81,7 @@ def _bound_lines(lines: DataFrame, require_features: bool) -> DataFrame:
     width = _width(lines)
     heads = labeled_headers(lines, width)
     check_headers(heads, require_features)
-    data = data_lines(spread(lines), width)
+    data = data_lines(lines, width)
     # The header table holds one row per file; the join lets adaptive execution
     # broadcast it when its measured size is small.
     return data.join(heads, "file_name")
@@ -99,16 +99,19 @@ def scan_records(lines: DataFrame) -> DataFrame:
     return bound.select("file_name", "line_no", record.alias("record"))
 
 
-def contract_text(lines: DataFrame) -> DataFrame:
-    """The 34 feature fields as text, exactly as read, plus the raw label text."""
-    bound = _bound_lines(lines, require_features=True)
+def contract_text(lines: DataFrame, require_features: bool = True) -> DataFrame:
+    """The 34 feature fields as text, exactly as read, plus the raw label text.
+
+    A file that lacks a feature is an error, or with ``require_features`` off has null there.
+    """
+    bound = _bound_lines(lines, require_features)
     feats = [_field(F.col("feature_pos")[i]).alias(c) for i, c in enumerate(FEATURE_COLUMNS)]
     return bound.select("file_name", "line_no", *feats, _field(F.col("label_pos")).alias("label"))
 
 
-def clean_rows(lines: DataFrame) -> DataFrame:
-    """Cleaned labelled rows: 34 finite doubles, tidy label and benign/attack subset."""
-    text = contract_text(lines)
+def clean_rows(lines: DataFrame, require_features: bool = False) -> DataFrame:
+    """Cleaned labelled rows: 34 finite doubles (0.0 for an absent feature), tidy label and benign/attack subset."""
+    text = contract_text(lines, require_features)
     text = text.select("file_name", "line_no", *FEATURE_COLUMNS, normalize_label(F.col("label")).alias("label"))
     out = finite_number_columns(text, list(FEATURE_COLUMNS), ["file_name", "line_no", "label"])
     out = out.select("file_name", "line_no", *FEATURE_COLUMNS, "label")
@@ -157,9 +160,10 @@ def split_quotas(clean: DataFrame, fraction: float = TEST_FRACTION) -> DataFrame
     tot = Window.partitionBy()
     known = known.withColumn("m", F.sum("n_l").over(tot))
     known = known.withColumn("t", F.ceil(F.col("m") * _exact(fraction)).cast("long"))
-    # exact integer arithmetic: share = t * n_l / m
-    known = known.withColumn("base", F.floor(F.col("t") * F.col("n_l") / F.col("m")))
-    known = known.withColumn("rem", F.col("t") * F.col("n_l") - F.col("base") * F.col("m"))
+    # exact at any size: the product of two counts exceeds 64 bits long before the counts do
+    product = F.col("t").cast("decimal(19,0)") * F.col("n_l").cast("decimal(18,0)")
+    known = known.withColumn("rem", (product % F.col("m")).cast("long"))
+    known = known.withColumn("base", F.round((product - F.col("rem")) / F.col("m")).cast("long"))
     known = known.withColumn("rr", F.row_number().over(Window.partitionBy().orderBy(F.desc("rem"), F.asc("label"))))
     left = F.col("t") - F.sum("base").over(tot)
     known = known.select("label", "n_l", (F.col("base") + F.when(F.col("rr") <= left, 1).otherwise(0)).alias("quota"))

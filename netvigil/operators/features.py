@@ -80,7 +80,7 @@ def resolve_records(flows: DataFrame, ids: list[str], fallback_time: Column) ->
         F.lit(None).cast("long").alias("flow_id"),
         *[_picked(i).alias(c) for i, c in enumerate(FEATURE_COLUMNS)],
     )
-    return finite_number_columns(picked, list(FEATURE_COLUMNS), [*ids, "event_time", *META])
+    return finite_number_columns(picked, list(FEATURE_COLUMNS), [*ids, "event_time", *META], booleans=True)
 
 
 def resolved_flows(posts: DataFrame) -> DataFrame:

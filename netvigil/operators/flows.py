@@ -87,6 +87,8 @@ def _assign_flows(idle_ms: int, active_ms: int):
                 batch = batch.take(pa.array(idx))
                 conv, t, pid = conv[idx], t[idx], pid[idx]
                 n = len(t)
+                if n == 0:  # every packet was a copy of the last one of the batch before
+                    continue
                 prev_key = np.empty(n, dtype=object)
                 prev_key[0] = c_key
                 prev_key[1:] = conv[:-1]
@@ -94,8 +96,6 @@ def _assign_flows(idle_ms: int, active_ms: int):
                 prev_t[0] = c_t
                 prev_t[1:] = t[:-1]
                 same = conv == prev_key
-            if n == 0:
-                continue
             sip = np.array(batch.column("src_ip").to_pylist(), dtype=object)
             sport = batch.column("src_port").to_numpy(zero_copy_only=False).astype(np.int64)
             brk = ~same | (t - prev_t >= idle_ms)

@@ -63,7 +63,7 @@ def fit(rows: DataFrame, vector: str, id_cols: list[str], n_trees: int = N_TREES
     """Grow ``n_trees`` isolation trees; returns the node table."""
     n = rows.count()
     rate = min(1.0, 2.0 * sample_size / max(n, 1))
-    cut = int((rate * 2.0 - 1.0) * 9.2e18)  # hash values are uniform over the signed 64-bit range
+    cut = min(int((rate * 2.0 - 1.0) * 2.0**63), 2**63 - 1)  # hash values are uniform over the signed 64-bit range
     trees = F.filter(
         F.sequence(F.lit(0), F.lit(n_trees - 1)),
         lambda t: F.xxhash64(F.lit(seed), t, *[F.col(c) for c in id_cols]) < F.lit(cut),
@@ -109,8 +109,9 @@ def score_column(nodes: DataFrame, vector: Column, sample_size: int = SAMPLE_SIZ
                 np.array([c_factor(s) for s in g["size"].to_numpy()]),
             )
         )
-    norm = c_factor(sample_size)
-    width = None
+    # a small table gives each tree fewer rows than asked for
+    grown = table[table["feature"] < 0].groupby("tree")["size"].sum()
+    norm = c_factor(min(sample_size, int(grown.max()))) if len(grown) else 1.0
 
     def score(vectors: pa.Array) -> pa.Array:
         if len(vectors) == 0:
@@ -132,5 +133,4 @@ def score_column(nodes: DataFrame, vector: Column, sample_size: int = SAMPLE_SIZ
         mean = total / max(len(forest), 1)
         return pa.array(0.5 - np.power(2.0, -mean / norm), type=pa.float64())
 
-    del width
     return F.arrow_udf(score, T.DoubleType())(vector)

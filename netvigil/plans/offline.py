@@ -31,7 +31,7 @@ def clean_labeled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and tidied label of every labelled data line."""
-    text = ds.contract_text(_lines(spark, data_dir))
+    text = ds.contract_text(_lines(spark, data_dir), require_features=False)
     return text.select("file_name", "line_no", F.col("label").alias("raw_label"), ds.normalize_label(F.col("label")).alias("label"))
 
 
@@ -64,7 +64,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_train_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned row with ``y`` and its ``split``."""
-    tt = ds.train_test(ds.clean_rows(_lines(spark, data_dir)))
+    tt = ds.train_test(ds.clean_rows(_lines(spark, data_dir), require_features=True))
     return tt.select("file_name", "line_no", *FEATURE_COLUMNS, "label", "y", "split")
 
 

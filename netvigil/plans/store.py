@@ -10,7 +10,7 @@ from netvigil.functions.numbers import finite_number_columns
 from netvigil.operators import events as ev
 from netvigil.operators.models import mlp_from_table, mlp_score_column, scaler_from_table
 from netvigil.operators.scoring import ensemble_flags
-from netvigil.sources.tables import read_table, spread
+from netvigil.sources.tables import read_table
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def stored_feature_rows(events: DataFrame, keep: list[str]) -> DataFrame:
     """The 34 features of stored events from their saved JSON (exact keys, safe numbers)."""
     m = F.from_json(F.col("features_json"), "map<string,string>")
     picked = events.select(*keep, *[F.try_element_at(m, F.lit(f)).alias(c) for f, c in zip(FEATURES, FEATURE_COLUMNS)])
-    return finite_number_columns(picked, list(FEATURE_COLUMNS), keep)
+    return finite_number_columns(picked, list(FEATURE_COLUMNS), keep, booleans=True)
 
 
 def rescore_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events scored again with the deployed models; flags decisions that change."""
     model = mlp_from_table(read_table(spark, data_dir, "mlp_weights"))
     scaler = scaler_from_table(read_table(spark, data_dir, "scaler_params"))
-    rows = stored_feature_rows(spread(_events(spark, data_dir)), ["id", "iso_anom", "is_anomaly"])
+    rows = stored_feature_rows(_events(spark, data_dir), ["id", "iso_anom", "is_anomaly"])
     vec = F.array(*[F.col(c).cast("float").cast("double") for c in FEATURE_COLUMNS])
     scored = rows.select("id", "iso_anom", "is_anomaly", mlp_score_column(model, scaler, vec).alias("new_score"))
     new_anom = scored.new_score >= F.lit(0.5)

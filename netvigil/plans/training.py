@@ -30,7 +30,7 @@ def training_rows(train_rows: DataFrame, scaler: Scaler) -> DataFrame:
 
 def train_from_dir(spark: SparkSession, data_dir: str, out_dir: str, epochs: int = EPOCHS):
     """Fit or reuse the scaler, train, and write weights and the epoch history under ``out_dir``."""
-    tt = ds.train_test(ds.clean_rows(read_table(spark, data_dir, "labeled_csv_lines")))
+    tt = ds.train_test(ds.clean_rows(read_table(spark, data_dir, "labeled_csv_lines"), require_features=True))
     train_split = tt.where(F.col("split") == "train").persist()
     scaler = load_or_fit_scaler(spark, train_split, os.path.join(out_dir, "scaler.json"))
     model, history = train(training_rows(train_split, scaler), epochs=epochs)

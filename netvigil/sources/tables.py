@@ -56,12 +56,8 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
-
-    A small table stored as one row group scans as a single partition; it is
-    round-robined over the default parallelism.  Large inputs already scan as
-    many partitions and are returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder of any store that Spark can reach, sorted; none if there is no such folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in store.listStatus(path)) if store.exists(path) else []

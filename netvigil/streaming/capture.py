@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.operators import flows
-from netvigil.sources.tables import work_dir
+from netvigil.sources.tables import folder_names, work_dir
 from netvigil.streaming.common import VersionedState, read_batches, run_available, table_stream, write_batch
 
 LATENESS_MS = 2 * 3600 * 1000
@@ -113,7 +113,7 @@ def flush(spark: SparkSession, base: str, idle_ms: int = flows.IDLE_MS, active_m
 
 def assembled_flows(spark: SparkSession, base: str) -> DataFrame:
     parts = [read_batches(spark, os.path.join(base, "flows"), FLOW_SCHEMA).drop("batch_id")]
-    if os.path.isdir(os.path.join(base, "flushed")):
+    if folder_names(spark, os.path.join(base, "flushed")):
         parts.append(spark.read.parquet(os.path.join(base, "flushed")))
     out = parts[0]
     for p in parts[1:]:
