@@ -51,8 +51,10 @@ def test_numbers_are_finite(spark):
     vals = [None, "", "  ", "NaN", "-Infinity", "1e999", "1d", "0x1p3", "junk", " 1.5 ", "-1", "1_000", "true", "false", "5.", ".5", "1__0"]
     want = [0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1.5, -1.0, 1000.0, 1.0, 0.0, 5.0, 0.5, 0.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, v string")
-    got = [r["v"] for r in finite_number_columns(df, ["v"], ["i"]).orderBy("i").collect()]
+    got = [r["v"] for r in finite_number_columns(df, ["v"], ["i"], booleans=True).orderBy("i").collect()]
     assert got == want
+    in_csv = [r["v"] for r in finite_number_columns(df, ["v"], ["i"]).orderBy("i").collect()]
+    assert in_csv == [0.0 if v == "true" else w for v, w in zip(vals, want)]
 
 
 def test_ports_truncate(spark):
