@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netvigil.sources.tables import materialize
 
 
-def _nearest(edges: DataFrame) -> DataFrame:
-    """Each edge with the smallest identifier among the neighbours of ``u`` and ``u`` itself."""
-    least = edges.groupBy("u").agg(F.min("v").alias("least")).withColumn("least", F.least("u", "least"))
-    return edges.join(least, "u")
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge, to a node without any."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))))
+    ends = ends.select("col.node", "col.up").groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return ends.where("up > 1 or (up > 0 and least = 0)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,13 +26,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes without a link to another node are absent.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
-    edges, before = materialize(edges, "links"), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _nearest(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        near = _nearest(large)
-        small = near.select("u", F.col("least").alias("v")).union(near.select(F.col("v").alias("u"), F.col("least").alias("v")))
-        edges, before = materialize(small.where("u <> v").distinct(), "links"), state
+    edges = materialize(edges, "links")
+    while not _is_settled(edges):
+        # large star: larger neighbours of u go to the smallest node near u, which may have very many
+        both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+        least = both.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        # small star: u and its smaller neighbours go to the smallest of them
+        near = large.withColumn("least", F.min("v").over(Window.partitionBy("u")))
+        small = near.select(F.inline(F.array(F.struct("u", F.col("least").alias("v")), F.struct(F.col("v").alias("u"), F.col("least").alias("v")))))
+        edges = materialize(small.where("u <> v").distinct(), "links")
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

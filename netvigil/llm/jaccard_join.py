@@ -178,7 +178,8 @@ def block_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     A component that fits one block is compared at once.  A larger one is cut by
     set size into bands, so that only sets of the same or the next band can be
-    similar, and the bands into blocks of bounded text.  Adds ``pair`` and ``side``.
+    similar, and the bands into blocks of bounded text.  Adds ``pair``, ``side`` and
+    ``whole`` (the pair is the entire component).
     """
     step = math.log(100 / percent)
     banded = members.withColumn("band", F.floor(F.log("n_shingles") / F.lit(step)).cast("int"))
@@ -202,6 +203,7 @@ def block_pairs(members: DataFrame, percent: int) -> DataFrame:
     return placed.select(
         "representative", "copies", F.xxhash64("component", low, high).alias("pair"),
         F.when(F.col("own") < F.col("partner"), 1).when(F.col("own") > F.col("partner"), 2).otherwise(0).alias("side"),
+        F.col("bands").isNull().alias("whole"),
     )
 
 
@@ -245,12 +247,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         similar = _linked([sets[i] for i in order], sides[order], percent)
         linked = np.flatnonzero(similar.any(axis=1))
         ids, leaders, links = ids[order], _smallest_reachable(similar), similar @ copies[order]
-        yield pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (ids, ids[leaders], links)], ["a", "b", "links"])
-
-    pairs = texts.join(block_pairs(members, percent).withColumnRenamed("representative", "doc_id"), "doc_id")
-    found = materialize(map_groups(pairs, "pair", compare, "a long, b long, links long"), "similar")
-    joined = connected_components(found)
-    joined = joined.union(joined.select(F.col("component").alias("node"), "component").distinct()).withColumnRenamed("node", "representative")
+        whole = np.full(len(ids), pair["whole"][0].as_py())
+        yield pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (ids, ids[leaders], links, whole)], ["a", "b", "links", "whole"])
+
+    pairs = texts.join(block_pairs(members, percent).withColumnRenamed("representative", "doc_id").hint("merge"), "doc_id")
+    found = materialize(map_groups(pairs, "pair", compare, "a long, b long, links long, whole boolean"), "similar")
+    joined = connected_components(found.where("not whole"))
+    joined = joined.union(joined.select("component", "component").distinct()).union(found.where("whole").select("a", "b"))
+    joined = joined.withColumnRenamed("node", "representative")
     links = found.groupBy(F.col("a").alias("representative")).agg(F.sum("links").alias("links"))
     classes = distinct.join(links, "representative", "left").join(joined, "representative", "left").where("copies > 1 or links is not null")
     classes = classes.select(*key, F.coalesce("component", "representative").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
