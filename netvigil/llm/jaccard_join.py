@@ -18,6 +18,8 @@ from netvigil.sources.tables import materialize
 BLOCK_SHINGLES = 400_000
 BLOCK_TEXTS = 1_000
 SPARSE = 16
+SLOTS = 1 << 22
+COMMON = 60
 ENTRY = np.dtype([("signature", "<u8"), ("node", "<u8")])
 
 
@@ -54,20 +56,28 @@ class SizeClasses:
         own += (size > self.largest(own)) - (own > 0 and size <= self.largest(own - 1))
         return [own, own + 1] if size >= self.share * (self.largest(own) + 1) - 1e-9 else [own]
 
-    def signatures(self, grams: np.ndarray) -> np.ndarray:
-        running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(grams)))
+    def signatures(self, grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """One hash for each piece, of its rare members if it has any.
+
+        Pieces of common members alone would tie together all texts that share
+        a passage; they are left out where enough other pieces remain.
+        """
+        rare = ~common[grams & np.uint64(len(common) - 1)]
+        start = np.zeros(1, np.uint64)
+        running, rarely, rares = (np.concatenate((start, np.cumsum(x, dtype=np.uint64))) for x in (grams, grams * rare, rare))
         found = []
         for size_class in self.of(len(grams)):
             differing = int((1 - self.share) / (1 + self.share) * 2 * self.largest(size_class) + 1e-9)
-            spare = 2 + differing // 50
+            spare = 2 + differing // 8
             count = differing + 1 + spare
             # the hashes are sorted, so a piece is a range of them
             edges = np.searchsorted((grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32), np.arange(count + 1))
             pieces = np.arange(count, dtype=np.uint64) + np.uint64(size_class << 32)
-            values = mix(running[edges[1:]] - running[edges[:-1]] + mix(pieces))
-            filled = edges[1:] > edges[:-1]
-            # with no more empty pieces than spare ones, some filled piece must agree
-            found.append(values[filled] if count - filled.sum() <= spare else values)
+            total, rare_total, members = (x[edges[1:]] - x[edges[:-1]] for x in (running, rarely, rares))
+            values = mix(np.where(members > 0, rare_total, total) + mix(pieces))
+            # similar sets agree in more pieces than the spare ones, so up to that many of the least telling pieces can go
+            choices = (members > 0, edges[1:] > edges[:-1], np.ones(count, bool))
+            found.append(values[next(kept for kept in choices if count - kept.sum() <= spare)])
         return np.concatenate(found)
 
 
@@ -80,16 +90,57 @@ def _stars(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries[first], np.unique(links, axis=0) if len(links) else links
 
 
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Which of ``SLOTS`` hash slots hold shingles that many documents share, as packed bits.
+
+    Counts every document.  A slot is common if it has well over twice the mean
+    count.  Tasks send one table of fixed size each, and the driver receives one
+    bit for each slot.
+    """
+    parts, least = 64, COMMON
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, held, size = np.zeros(SLOTS, np.uint32), [], 0
+        for batch in batches:
+            for grams in _sets(batch.column("text"), words):
+                held.append((grams & np.uint64(SLOTS - 1)).astype(np.int32))
+                size += len(grams)
+                if size > SLOTS:
+                    counts += np.bincount(np.concatenate(held), minlength=SLOTS).astype(np.uint32)
+                    held, size = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(held), minlength=SLOTS).astype(np.uint32)
+        if counts.any():
+            for part, own in enumerate(counts.reshape(parts, -1)):
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["part", "counts"])
+
+    def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        for part, total in totals.items():
+            bits = np.packbits(total >= 2 * total.mean() + least)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits.tobytes()], pa.binary())], ["part", "bits"])
+
+    counted = docs.select("text").mapInArrow(count, "part int, counts binary")
+    flags = np.zeros((parts, SLOTS // parts // 8), np.uint8)
+    for row in counted.repartition("part").mapInArrow(flag, "part int, bits binary").collect():
+        flags[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return flags.ravel()
+
+
 def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between set keys such that all similar sets are connected, directly or not."""
-    blocks, classes = block_count(docs), SizeClasses(percent)
+    blocks, classes, flags = block_count(docs), SizeClasses(percent), common_shingles(docs, words)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.unpackbits(flags).astype(bool)
         for batch in batches:
             held, count = [], 0
             for grams in _sets(batch.column("text"), words):
                 if len(grams):
-                    signed = classes.signatures(grams)
+                    signed = classes.signatures(grams, common)
                     entries = np.empty(len(signed), ENTRY)
                     entries["signature"], entries["node"] = signed, _set_key(grams)[0]
                     held.append(entries)
@@ -212,7 +263,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     The join is exact.  Documents of equal sets are one representative with
     copies.  Representatives that may be similar are connected through equal
-    pieces of their sets; within each such component, the product of the
+    pieces of their sets, rare shingles first; within each such component, the product of the
     document by n-gram matrix with its transpose, taken in blocks, gives the
     overlap of every two documents whose sizes allow a link.  Blocks return how
     documents are connected and how many links each has, never the pairs.

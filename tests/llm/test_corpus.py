@@ -109,6 +109,12 @@ def test_similar_documents_equal_brute_force(spark, documents, words, percent):
     assert {r[0]: tuple(r[1:]) for r in found} == joined_by_brute_force(documents.head(600), words, percent)
 
 
+def test_similar_documents_of_common_shingles(spark, documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMMON", 3)
+    found = jaccard_join.similar_documents(spark.createDataFrame(documents.head(600)), 5, 80).collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == joined_by_brute_force(documents.head(600), 5, 80)
+
+
 def test_large_components_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 10)
     rng = np.random.default_rng(3)
