@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netvigil.operators.ranking import running_totals
+
 AUTO_BLOCK_TARGET = "iptables"
 AUTO_BLOCK_DESCRIPTION = "Auto-block triggered by anomaly verdict"
 # Ids per range when looking up the previous action of an address.
@@ -65,6 +67,38 @@ def changes(actions: DataFrame, id_range: int = ID_RANGE) -> DataFrame:
     )
 
 
+def history(actions: DataFrame) -> DataFrame:
+    """The number of blocked addresses right after every action, ignored ones included."""
+    step = F.when(F.col("change") == "add", 1).when(F.col("change") == "delete", -1).otherwise(0).cast("long")
+    steps = actions.select("id", "created_at").join(changes(actions).select("id", "change"), "id", "left")
+    steps = steps.select("id", "created_at", step.alias("blocked"), F.col("id").cast("double").alias("__key"))
+    return running_totals(steps, "__key", ["blocked"], order_cols=["id"]).select("id", "created_at", F.col("cum_blocked").alias("blocked"))
+
+
+def passed_while_blocked(events: DataFrame, actions: DataFrame) -> DataFrame:
+    """Events whose source was blocked at their event time, with the deciding block.
+
+    The deciding action is the one with the largest id among those made by then.
+    It is sought within the hour of the event and among the summaries of the
+    address's earlier hours, so a busy address is spread over many tasks.
+    """
+    act = F.struct("id", "created_at", (counting_action(F.col("action_type")) == "BLOCK").alias("block"))
+    counting = actions.where(counting_action(F.col("action_type")).isNotNull())
+    counting = counting.select("src_ip", F.col("created_at").alias("at"), act.alias("act"), F.lit(None).cast("long").alias("event_id"), F.lit(None).cast("boolean").alias("is_anomaly"))
+    seen = events.join(counting.select("src_ip").distinct(), "src_ip", "left_semi")
+    seen = seen.select("src_ip", F.col("event_time").alias("at"), F.lit(None).cast(counting.schema["act"].dataType).alias("act"), F.col("id").alias("event_id"), "is_anomaly")
+    marks = counting.unionByName(seen).withColumn("hour", F.floor(F.unix_seconds("at") / 3600))
+    earlier = Window.partitionBy("src_ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = marks.groupBy("src_ip", "hour").agg(F.max("act").alias("top")).select("src_ip", "hour", F.max("top").over(earlier).alias("before"))
+    by_then = Window.partitionBy("src_ip", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    decided = marks.withColumn("act", F.max("act").over(by_then)).where("event_id is not null").join(hours, ["src_ip", "hour"])
+    decided = decided.withColumn("act", F.greatest("act", "before")).where("act.block")
+    return decided.select(
+        "event_id", "src_ip", F.col("at").alias("event_time"), "is_anomaly", F.col("act.id").alias("block_id"),
+        ((F.unix_micros("at") - F.unix_micros("act.created_at")) / F.lit(1e6)).alias("seconds_since_block"),
+    )
+
+
 def missing_rules(blocked: DataFrame, installed: DataFrame) -> DataFrame:
     """Blocked addresses with no installed rule on any host (one direction only)."""
     return blocked.select("src_ip").join(installed.select("src_ip").distinct(), "src_ip", "left_anti")

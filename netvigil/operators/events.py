@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netvigil.functions.times import hour_start
@@ -49,3 +49,26 @@ def source_activity(blocked: DataFrame, events: DataFrame) -> DataFrame:
         "last_seen",
         "max_score",
     )
+
+
+def incidents(events: DataFrame, quiet_minutes: int = 30) -> DataFrame:
+    """Anomalous events of each source, grouped into incidents parted by ``quiet_minutes`` or more without any.
+
+    Events of one time slot as long as the quiet gap always belong together, so
+    only the slots of a source are put in order, not its events.
+    """
+    gap = quiet_minutes * 60_000_000
+    anomalies = events.where("is_anomaly").withColumn("slot", F.floor(F.unix_micros("event_time") / F.lit(gap)))
+    slots = anomalies.groupBy("src_ip", "slot").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    in_order = Window.partitionBy("src_ip").orderBy("slot")
+    quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    slots = slots.withColumn("start", F.when(F.coalesce(quiet >= gap, F.lit(True)), F.col("first")))
+    slots = slots.select("src_ip", "slot", F.max("start").over(in_order).alias("started_at"))
+    score = F.when(~F.isnan("mlp_score"), F.col("mlp_score"))
+    return anomalies.join(slots, ["src_ip", "slot"]).groupBy("src_ip", "started_at").agg(
+        F.max("event_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct("dst_ip").alias("targets"),
+        F.countDistinct("dst_port").alias("target_ports"),
+        F.max(score).alias("max_score"),
+    )

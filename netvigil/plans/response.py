@@ -67,6 +67,16 @@ def blocked_sources_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.source_activity(current_blocklist(spark, data_dir), read_table(spark, data_dir, "flow_events"))
 
 
+def blocklist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of blocked addresses after every firewall action."""
+    return bl.history(_actions(spark, data_dir))
+
+
+def events_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events whose source was under a block when they happened."""
+    return bl.passed_while_blocked(read_table(spark, data_dir, "flow_events"), _actions(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # exactly what each job returns; the test suite compares the jobs with it.
 CURRENT_BLOCKLIST_SQL = """
@@ -132,3 +142,21 @@ SELECT b.src_ip,
 FROM blocked b LEFT JOIN flow_events e ON e.src_ip = b.src_ip
 GROUP BY b.src_ip
 """
+
+BLOCKLIST_HISTORY_SQL = f"""
+WITH steps AS ({BLOCKLIST_CHANGES_SQL})
+SELECT a.id, a.created_at,
+       (sum(CASE s.change WHEN 'add' THEN 1 WHEN 'delete' THEN -1 ELSE 0 END) OVER (ORDER BY a.id))::BIGINT AS blocked
+FROM firewall_actions a LEFT JOIN steps s ON s.id = a.id
+"""
+
+EVENTS_WHILE_BLOCKED_SQL = """
+WITH decided AS (
+  SELECT e.id AS event_id, e.src_ip, e.event_time, e.is_anomaly, max(a.id) AS block_id
+  FROM flow_events e JOIN firewall_actions a
+    ON a.src_ip = e.src_ip AND a.created_at <= e.event_time AND upper(a.action_type) IN ('BLOCK', 'UNBLOCK')
+  GROUP BY ALL
+)
+SELECT d.*, (epoch_us(d.event_time) - epoch_us(a.created_at)) / 1e6 AS seconds_since_block
+FROM decided d JOIN firewall_actions a ON a.id = d.block_id WHERE upper(a.action_type) = 'BLOCK'
+"""

@@ -27,6 +27,11 @@ def hourly_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.hourly_counts(_events(spark, data_dir))
 
 
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalous events of each source grouped into incidents half an hour or more apart."""
+    return ev.incidents(_events(spark, data_dir))
+
+
 def ensemble_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier, forest and combined flags recomputed from stored scores."""
     mlp_anom, iso_anom, is_anom = ensemble_flags(F.col("mlp_score"), F.col("iso_score"))
@@ -81,3 +86,16 @@ SELECT id,
        coalesce(mlp_score >= 0.5, false) OR coalesce(iso_score < -0.1, false) AS is_anomaly
 FROM flow_events
 """
+
+ANOMALY_INCIDENTS_SQL = """
+WITH gaps AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER (PARTITION BY src_ip ORDER BY event_time) >= INTERVAL 30 MINUTE, true) AS fresh
+  FROM flow_events WHERE is_anomaly
+), numbered AS (
+  SELECT *, sum(fresh::INT) OVER (PARTITION BY src_ip ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS incident FROM gaps
+)
+SELECT src_ip, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS events,
+       count(DISTINCT dst_ip) AS targets, count(DISTINCT dst_port) AS target_ports,
+       max(mlp_score) FILTER (WHERE NOT isnan(mlp_score)) AS max_score
+FROM numbered GROUP BY src_ip, incident
+"""
