@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from netvigil.functions.times import hour_start
+from netvigil.functions.numbers import finite_or_zero
+from netvigil.functions.times import hour_start, utc_day
 
 MAX_LIMIT = 2000
 
@@ -72,3 +74,32 @@ def incidents(events: DataFrame, quiet_minutes: int = 30) -> DataFrame:
         F.countDistinct("dst_port").alias("target_ports"),
         F.max(score).alias("max_score"),
     )
+
+
+def drift(events: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Mean, spread and share of zeros of every feature per UTC day and sensor, against the scaler's figures.
+
+    Only a finite JSON number under the feature's exact name counts as its value; all else is 0.0.
+    """
+    names = [r["feature"] for r in scaler.select("feature").collect()]  # one row per model input
+    saved = F.from_json("features_json", T.StructType([T.StructField(n, T.DoubleType()) for n in names]))
+    values = events.select(utc_day(F.col("event_time")).alias("day"), "sensor_name", saved.alias("saved"))
+    entries = F.array(*[F.struct(F.lit(n).alias("feature"), finite_or_zero(F.col("saved")[n]).alias("value")) for n in names])
+    figures = values.select("day", "sensor_name", F.inline(entries)).groupBy("day", "sensor_name", "feature").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg("value").alias("live_mean"),
+        F.stddev_pop("value").alias("live_stddev"),
+        F.avg((F.col("value") == 0).cast("double")).alias("zero_share"),
+    )
+    scale = F.when(F.col("scale") == 0, 1.0).otherwise(F.col("scale"))
+    return figures.join(F.broadcast(scaler.select("feature", "mean", scale.alias("scale"))), "feature").select(
+        "day",
+        "sensor_name",
+        "feature",
+        "events",
+        "live_mean",
+        "live_stddev",
+        "zero_share",
+        ((F.col("live_mean") - F.col("mean")) / F.col("scale")).alias("shift"),
+        (F.col("live_stddev") / F.col("scale")).alias("spread"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netvigil.functions.contract import FEATURE_COLUMNS
 from netvigil.functions.times import utc_day
 from netvigil.operators import features as fx
-from netvigil.operators import flows
+from netvigil.operators import arrivals, flows
 from netvigil.operators.models import mlp_from_table, scaler_from_table
 from netvigil.operators.scoring import score_feature_rows
 from netvigil.sources.tables import read_table
@@ -49,3 +49,24 @@ def distinct_sources_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.
     return packets.groupBy(utc_day(F.col("ts")).alias("day"), "sensor_name").agg(
         F.approx_count_distinct("src_ip", rsd).alias("sources")
     )
+
+
+def late_packets_per_sensor(spark: SparkSession, data_dir: str, allowed_seconds: int = 7200) -> DataFrame:
+    """Packets per sensor and hour that arrive more than ``allowed_seconds`` behind newer ones."""
+    return arrivals.late_per_sensor(
+        read_table(spark, data_dir, "packets"), read_table(spark, data_dir, "packet_arrivals"), allowed_seconds
+    )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+LATE_PACKETS_PER_SENSOR_SQL = """
+WITH known AS (SELECT DISTINCT ON (packet_id) packet_id, sensor_name, ts FROM packets),
+came AS (
+  SELECT packet_id, greatest(0, coalesce(epoch_us(max(ts) OVER (
+           ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(ts), 0)) AS late_us
+  FROM known JOIN packet_arrivals USING (packet_id)
+)
+SELECT sensor_name, date_trunc('hour', ts) AS hour, count(*) AS packets,
+       count(*) FILTER (WHERE late_us > 7200000000) AS late_packets, max(late_us) / 1e6 AS max_lateness_s
+FROM known LEFT JOIN came USING (packet_id) GROUP BY ALL
+"""

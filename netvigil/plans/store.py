@@ -32,6 +32,11 @@ def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.incidents(_events(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of stored events per day and sensor, compared with the deployed scaler's training figures."""
+    return ev.drift(_events(spark, data_dir), read_table(spark, data_dir, "scaler_params"))
+
+
 def ensemble_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier, forest and combined flags recomputed from stored scores."""
     mlp_anom, iso_anom, is_anom = ensemble_flags(F.col("mlp_score"), F.col("iso_score"))
@@ -99,3 +104,19 @@ SELECT src_ip, min(event_time) AS started_at, max(event_time) AS ended_at, count
        max(mlp_score) FILTER (WHERE NOT isnan(mlp_score)) AS max_score
 FROM numbered GROUP BY src_ip, incident
 """
+
+FEATURE_DRIFT_SQL = """
+WITH saved AS (
+  SELECT e.event_time, e.sensor_name, s.*, json_extract(e.features_json, '$."' || s.feature || '"') AS sent
+  FROM flow_events e CROSS JOIN scaler_params s
+), valued AS (
+  SELECT *, CASE WHEN json_type(sent) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') AND isfinite(sent::DOUBLE)
+                 THEN sent::DOUBLE ELSE 0 END AS value
+  FROM saved
+)
+SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, sensor_name, feature, count(*) AS events,
+       avg(value) AS live_mean, stddev_pop(value) AS live_stddev, avg((value = 0)::INT) AS zero_share,
+       (avg(value) - any_value(mean)) / any_value(if(scale = 0, 1, scale)) AS shift,
+       stddev_pop(value) / any_value(if(scale = 0, 1, scale)) AS spread
+FROM valued GROUP BY ALL
+"""

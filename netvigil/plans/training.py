@@ -8,12 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netvigil.functions.contract import FEATURE_COLUMNS
+from netvigil.functions.contract import FEATURE_COLUMNS, HELD_OUT_LABELS
 from netvigil.operators import datasets as ds
-from netvigil.operators.models import MLP_TABLE_SCHEMA, Scaler, standardized_columns
+from netvigil.operators import metrics as mx
+from netvigil.operators.models import MLP_TABLE_SCHEMA, Scaler, mlp_from_table, scaler_from_table, standardized_columns
 from netvigil.operators.training import EPOCHS, train
-from netvigil.plans.datasets_io import load_or_fit_scaler
-from netvigil.sources.tables import read_table, work_dir
+from netvigil.plans.datasets_io import load_or_fit_scaler, write_train_test_sets
+from netvigil.plans.evaluation import predictions
+from netvigil.sources.store import read_dataset_csv
+from netvigil.sources.tables import materialize, read_table, work_dir
 
 
 def training_rows(train_rows: DataFrame, scaler: Scaler) -> DataFrame:
@@ -48,3 +51,32 @@ def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "train-detector")
     train_from_dir(spark, data_dir, out)
     return spark.read.parquet(os.path.join(out, "mlp_weights"))
+
+
+def detector_figures(pred: DataFrame) -> DataFrame:
+    """One row for a predictions table: confusion counts, rates, ROC area with and without the attack
+    kinds held out of training, and the share of those kinds that is detected."""
+    held_out = F.col("label").isin(*HELD_OUT_LABELS)
+    known = mx.roc_auc(pred.where(~held_out)).withColumnRenamed("roc_auc", "known_roc_auc")
+    unseen = pred.where(held_out).agg(F.avg(mx.predicted(F.col("score"))).alias("unseen_recall"))
+    return mx.confusion(pred).crossJoin(mx.roc_auc(pred)).crossJoin(known).crossJoin(unseen)
+
+
+def retrain_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = EPOCHS) -> DataFrame:
+    """The deployed and a newly trained detector, each measured on the same test rows.
+
+    Writes the training and test sets, the scaler, the new weights, the loss and
+    accuracy of every epoch and both models' figures under ``out_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "retrain")
+    write_train_test_sets(spark, data_dir, out_dir)
+    retrained, fitted, _ = train_from_dir(spark, data_dir, out_dir, epochs)
+    test = read_dataset_csv(spark, os.path.join(out_dir, "test"))
+    deployed = mlp_from_table(read_table(spark, data_dir, "mlp_weights"))
+    scaler = scaler_from_table(read_table(spark, data_dir, "scaler_params"))
+    for name, model, scale in (("deployed", deployed, scaler), ("retrained", retrained, fitted)):
+        figures = detector_figures(materialize(predictions(test, model, scale), name))
+        figures.select(F.lit(name).alias("model"), "*").write.mode("overwrite").json(os.path.join(out_dir, "metrics", name))
+    return spark.read.schema(
+        "model string, tn long, fp long, fn long, tp long, tpr double, fpr double, roc_auc double, known_roc_auc double, unseen_recall double"
+    ).json([os.path.join(out_dir, "metrics", name) for name in ("deployed", "retrained")])

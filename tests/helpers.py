@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = (
     "packets",
+    "packet_arrivals",
     "flow_summaries",
     "flow_posts",
     "flow_csv_lines",
