@@ -7,7 +7,7 @@ global sort into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netvigil.functions.contract import MLP_THRESHOLD
@@ -123,11 +123,11 @@ def roc_auc(pred: DataFrame) -> DataFrame:
         F.first("P").alias("P"),
         F.first("N").alias("N"),
     )
-    return _auc_row(pred.sparkSession, num, totals)
+    return _auc_row(num)
 
 
-def _auc_row(spark: SparkSession, num: DataFrame, totals: DataFrame) -> DataFrame:
-    row = totals.crossJoin(num.select("num2"))
+def _auc_row(row: DataFrame) -> DataFrame:
+    """The area from twice the number of pairs ordered right (``num2``) and the class totals ``P`` and ``N``."""
     auc = F.when((F.col("P") == 0) | (F.col("N") == 0), F.lit(None).cast("double")).otherwise(
         F.coalesce(F.col("num2"), F.lit(0)).cast("double") / (F.lit(2.0) * F.col("P") * F.col("N"))
     )
@@ -143,18 +143,15 @@ def roc_auc_binned(pred: DataFrame, bins: int = AUC_BINS) -> DataFrame:
     # at most `bins` rows: an ordered window over them is cheap
     below = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    num = per.agg(
-        F.sum(F.col("pos").cast("decimal(38,0)") * (F.lit(2) * F.col("neg_below") + F.col("neg")).cast("decimal(38,0)")).alias(
-            "num2"
-        )
-    )
-    totals = pred.agg(F.count_if(F.col("y") == 1).alias("P"), F.count_if(F.col("y") != 1).alias("N"))
-    return _auc_row(pred.sparkSession, num, totals)
+    ordered = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * F.col("neg_below") + F.col("neg")).cast("decimal(38,0)")
+    return _auc_row(per.agg(F.sum(ordered).alias("num2"), F.sum("pos").alias("P"), F.sum("neg").alias("N")))
 
 
 def score_histogram(pred: DataFrame, bins: int = HIST_BINS) -> DataFrame:
     """Per true class, a ``bins``-bin density histogram over the class's own score range."""
     spark = pred.sparkSession
+    # both passes read the written scores, so the classifier runs once
+    pred = materialize(pred.select("y", "score"), "scores")
     rng = pred.groupBy("y").agg(F.min("score").alias("mn"), F.max("score").alias("mx"), F.count(F.lit(1)).alias("n"))
     rng = rng.select(
         "y",

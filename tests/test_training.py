@@ -1,6 +1,7 @@
 """Figures that compare detectors, and the saved scaler."""
 
 from netvigil.functions.contract import BENIGN, HELD_OUT_LABELS
+from netvigil.operators import metrics
 from netvigil.operators.models import scaler_from_table
 from netvigil.plans.datasets_io import fit_scaler, load_or_fit_scaler
 from netvigil.plans.training import detector_figures
@@ -24,6 +25,18 @@ def test_detector_figures_match_pair_counts(spark):
     assert detector_figures(pred.where(pred.label != unseen)).first().unseen_recall is None
 
 
+def test_binned_area_and_histogram(spark):
+    rows = [("", 0, 0.0), ("", 0, 0.25), ("", 0, 0.5), ("", 1, 0.5), ("", 1, 0.75), ("", 1, 0.125), ("", 1, 1.0)]
+    pred = spark.createDataFrame(rows, "label string, y int, score double")
+    # every score lies in a bin of its own, so the binned area is exact
+    assert abs(metrics.roc_auc_binned(pred, bins=8).first().roc_auc - area(rows)) < 1e-12
+    assert metrics.roc_auc_binned(pred.where("y = 1")).first().roc_auc is None
+    assert metrics.roc_auc_binned(pred.where("y > 1")).first().roc_auc is None
+    assert metrics.roc_auc(pred.where("y > 1")).first().roc_auc is None
+    bins = metrics.score_histogram(pred, bins=2).orderBy("y", "bin").collect()
+    assert [(r.y, r.lower, r.upper, r["count"]) for r in bins] == [(0, 0.0, 0.25, 1), (0, 0.25, 0.5, 2), (1, 0.125, 0.5625, 2), (1, 0.5625, 1.0, 2)]
+
+
 def test_a_saved_scaler_is_used_again(spark, sf0001, tmp_path):
     path = str(tmp_path / "scaler.json")
     fitted = scaler_from_table(fit_scaler(spark, sf0001, path))
