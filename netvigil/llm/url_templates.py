@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.llm.frames import to_members
@@ -36,12 +36,18 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return found
 
 
+def run_of(*columns: str) -> Column:
+    """A number by which ``to_members`` shares the rows of a large group among as many tasks as a shuffle has."""
+    partitions = int(SparkSession.getActiveSession().conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(partitions)).cast("int")
+
+
 def path_templates(addresses: DataFrame, smoothing: float = 2.0, reject_at: float = 0.5, rare: float = 0.01) -> DataFrame:
     """Build the template tree of every host and judge its templates.
 
     ``addresses`` has host, branch (first path segment), form (the rest, digits
-    already generalised) and the label of its pages, if any.  Only counts travel,
-    so a host with most of the pages costs no more than another.
+    already generalised) and the label of its pages, if any.  Figures of a host
+    are summed in parts and joined back in parts, so no task holds a whole host.
 
     * A branch with under ``rare`` of its host's pages is a variable segment and
       becomes ``*``.
@@ -56,19 +62,23 @@ def path_templates(addresses: DataFrame, smoothing: float = 2.0, reject_at: floa
     pages = addresses.groupBy("host", "branch", "form").agg(
         F.count("*").alias("pages"), F.count(F.when(F.col("label") == BLOCK, 1)).alias("blocked")
     )
-    total = lambda *keys: F.sum("pages").over(Window.partitionBy(*keys))
-    counted = pages.withColumns({"of_host": total("host"), "of_branch": total("host", "branch"), "of_form": total("host", "form")})
-    expected = F.col("of_branch") * F.col("of_form") / F.col("of_host")
-    by_branch = Window.partitionBy("host", "branch")
-    # forms that a branch lacks add their expected count, which sums to what the present ones leave
-    distance = F.sum((F.col("pages") - expected) ** 2 / expected - expected).over(by_branch) + F.col("of_branch")
-    freedom = F.size(F.collect_set("form").over(Window.partitionBy("host"))) - 1
-    merged = (F.col("of_branch") < rare * F.col("of_host")) | (distance <= freedom + 2 * F.sqrt(2.0 * freedom))
-    tree = counted.withColumn("kept", F.when(merged, F.lit("*")).otherwise(F.col("branch")))
-    template = Window.partitionBy("host", "kept", "form")
-    purity = (F.sum("blocked").over(template) + smoothing / 2) / (F.sum("pages").over(template) + smoothing)
-    return tree.select(
-        "host", "branch", "form", F.concat_ws("/", F.lit(""), "kept", "form").alias("template"), (purity > reject_at).alias("rejected")
+    pages = materialize(pages.withColumn("run", run_of("branch", "form")), "addresses")
+    forms = pages.groupBy("host", "form").agg(F.sum("pages").alias("of_form"))
+    hosts = forms.groupBy("host").agg(F.sum("of_form").alias("of_host"), (F.count("*") - 1).alias("freedom"))
+    counted = to_members(to_members(pages, forms, ["host", "form"]), hosts, ["host"])
+    # forms that a branch lacks add their expected count, so the distance is the sum of found^2 / expected less the branch's pages
+    branches = counted.groupBy("host", "branch").agg(
+        F.sum("pages").alias("of_branch"), F.sum(F.col("pages") ** 2 * F.col("of_host") / F.col("of_form")).alias("squares"),
+        F.first("of_host").alias("of_host"), F.first("freedom").alias("freedom"),
+    )
+    distance = F.col("squares") / F.col("of_branch") - F.col("of_branch")
+    merged = (F.col("of_branch") < rare * F.col("of_host")) | (distance <= F.col("freedom") + 2 * F.sqrt(2.0 * F.col("freedom")) + 1e-6)
+    kept = branches.select("host", "branch", F.when(merged, F.lit("*")).otherwise(F.col("branch")).alias("kept"))
+    tree = materialize(to_members(pages, kept, ["host", "branch"]), "templates")
+    purity = (F.sum("blocked") + smoothing / 2) / (F.sum("pages") + smoothing)
+    judged = tree.groupBy("host", "kept", "form").agg((purity > reject_at).alias("rejected"))
+    return to_members(tree, judged, ["host", "kept", "form"]).select(
+        "host", "branch", "form", F.concat_ws("/", F.lit(""), "kept", "form").alias("template"), "rejected"
     )
 
 

@@ -75,6 +75,16 @@ def test_templates_reject_branches_that_are_mostly_blocked(spark):
     assert url_templates.filter_urls(pages.where("false"), rules).count() == 0
 
 
+def test_no_task_holds_the_forms_of_a_host(spark, monkeypatch):
+    monkeypatch.setattr(url_templates, "materialize", lambda rows, purpose: rows)  # so that one plan shows every step
+    urls = [f"http://one.org/{'ab'[i % 2]}/{''.join('ghijklmnop'[int(c)] for c in str(i))}" for i in range(3000)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_templates.filter_urls(pages, [])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "collect_set" not in plan
+    assert found.count() == 3000
+
+
 # similarity join
 
 
