@@ -75,13 +75,29 @@ def test_templates_reject_branches_that_are_mostly_blocked(spark):
     assert url_templates.filter_urls(pages.where("false"), rules).count() == 0
 
 
-def test_no_task_holds_the_forms_of_a_host(spark, monkeypatch):
-    monkeypatch.setattr(url_templates, "materialize", lambda rows, purpose: rows)  # so that one plan shows every step
-    urls = [f"http://one.org/{'ab'[i % 2]}/{''.join('ghijklmnop'[int(c)] for c in str(i))}" for i in range(3000)]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = url_templates.filter_urls(pages, [])
-    plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert "Window" not in plan and "collect_set" not in plan
+def in_letters(number):
+    return "".join("ghijklmnop"[int(c)] for c in str(number))
+
+
+def test_templates_generalise_words_at_every_depth(spark):
+    """Made-up shop and news pages with a word of their own at the second or third segment."""
+    paths = [f"/{kind}/{in_letters(i)}{end}" for i in range(40) for kind in ("shop", "news", "en/shop", "en/news") for end in ("", "/photos")]
+    pages = spark.createDataFrame([(i, "http://one.org" + p) for i, p in enumerate(paths)], "page_id long, url string")
+    rules = [("block", f"one.org/{kind}/{in_letters(i)}") for kind in ("shop", "en/shop") for i in range(10, 40)]
+    found = url_templates.filter_urls(pages, rules).collect()
+    assert len(found) == len(paths)
+    assert all((r["verdict"] == "block") == ("shop" in r["path"]) for r in found)
+    open_templates = {r["template"] for r in found if r["rule"] is None}
+    assert open_templates == {f"/{kind}/*{end}" for kind in ("shop", "news", "en/shop", "en/news") for end in ("", "/photos")}
+
+
+def test_no_task_holds_the_addresses_of_a_host(spark, monkeypatch):
+    plans, write = [], url_templates.materialize
+    plan_of = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(url_templates, "materialize", lambda rows, purpose: plans.append(plan_of(rows)) or write(rows, purpose))
+    urls = [f"http://one.org/{'ab'[i % 2]}/{in_letters(i)}" for i in range(3000)]
+    found = url_templates.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [])
+    assert not any(word in plan for plan in [*plans, plan_of(found)] for word in ("Window", "collect_set"))
     assert found.count() == 3000
 
 
