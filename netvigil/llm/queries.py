@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netvigil.llm import decontamination, exact_dedup, jaccard_join, language, mixing, quality, repeats, sharding, token_counts, url_templates
+from netvigil.llm import (
+    decontamination, exact_dedup, jaccard_join, language, mixing, quality, quality_rules, repeats, sharding, token_counts, url_templates,
+)
 from netvigil.sources.tables import read_table
 
 SITE_RULES = (
@@ -97,3 +99,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every passage of 200 bytes or more that the corpus repeats, and describe what remains."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def rule_abiding_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep documents of 20 words or more that hardly repeat themselves and stay within the certified cutoffs of their language."""
+    judged = quality_rules.judge_texts(
+        read_table(spark, data_dir, "documents"),
+        read_table(spark, data_dir, "labels"),
+        base_failed="n_words < 20 or 100 * n_repeat_words > 30 * n_words",
+    )
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
