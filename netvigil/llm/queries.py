@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.llm import (
-    decontamination, exact_dedup, jaccard_join, language, mixing, quality, quality_rules, repeats, sharding, token_counts, url_templates,
+    collocations, decontamination, exact_dedup, jaccard_join, language, mixing, quality, quality_rules, repeats, sharding, token_counts, url_templates,
 )
 from netvigil.sources.tables import read_table
 
@@ -109,3 +109,8 @@ def rule_abiding_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         base_failed="n_words < 20 or 100 * n_repeat_words > 30 * n_words",
     )
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 2,000 phrases of two or three words that stick together most in every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), top=2000, least=10, share=50)
