@@ -21,8 +21,10 @@ from netvigil.sources.tables import materialize
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 SPACES = b" \t"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 MARKS = 1 << 26
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 SCALE = 1_000_000
 EXACT = "decimal(15,0)"  # wide enough for counts, and for exact products of two of them
 
@@ -112,10 +114,10 @@ def count_phrases(texts: DataFrame, phrases: Callable[..., Phrases], *marks: np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch.column("lang").dictionary_encode()
-            data, offsets = text_buffers(pc.ascii_lower(batch.column("text")))
+            data, offsets = text_buffers(batch.column("text"))
             for a, b in slices(offsets, SLICE_BYTES):
                 own = lang.indices.to_numpy()[a:b].astype(np.int64)
-                words = Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], lang.dictionary, own)
+                words = Words(LOWER[data[offsets[a] : offsets[b]]], offsets[a : b + 1] - offsets[a], lang.dictionary, own)
                 language, found, times = phrases(words, *shared.value)
                 yield pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(language)), found, pa.array(times)], ["lang", "phrase", "n"])
 
