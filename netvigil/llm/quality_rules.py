@@ -129,7 +129,8 @@ def certified_cutoffs(good: DataFrame, risk: float = 0.05, doubt: float = 0.05)
     proposed = good.where("not tests").groupBy("stratum").agg(
         *[F.percentile_approx(name, shares, 100_000).alias(name) for name in MEASURES]
     )
-    sets = proposed.select("stratum", F.posexplode(F.arrays_zip(*MEASURES)).alias("level", "cutoffs"))
+    # written first: Spark then knows the size of these few rows and need not gather a stratum in one task
+    sets = materialize(proposed.select("stratum", F.posexplode(F.arrays_zip(*MEASURES)).alias("level", "cutoffs")), "proposed")
     rejected = F.greatest(*[(F.col(name) > F.col(f"cutoffs.{name}")).cast("int") for name in MEASURES])
     tested = good.where("tests").join(sets, "stratum").groupBy("stratum", "level").agg(
         F.first("cutoffs").alias("cutoffs"), F.sum(rejected).alias("errors"), F.count("*").alias("trials")
