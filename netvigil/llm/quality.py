@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netvigil.llm.samples import labelled_trigrams
+from netvigil.llm.frames import spread_key
+from netvigil.llm.samples import SAMPLE_SEED, labelled_trigrams
 from netvigil.llm.text_arrays import NO_TRIGRAM, byte_trigrams, slices, text_buffers
 
 
@@ -88,9 +89,18 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.intercept, -30, 30)))
 
 
-def fit_quality(labelled: DataFrame, per_class: int = 1500) -> QualityModel:
-    """Fit on about ``per_class`` texts of either label; ``labelled`` has doc_id, text and label (0 or 1)."""
-    samples = labelled_trigrams(labelled, per_class)
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> QualityModel:
+    """Fit on about ``per_class`` texts of either label; ``docs`` has doc_id and text, ``labels`` doc_id and label (0 or 1).
+
+    The texts are chosen from ``labels`` alone, by a hash of doc_id, and only these
+    few thousand identifiers are sent to the scan of ``docs``; no text is shuffled.
+    A document labelled twice counts for each label row.
+    """
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
+    sizes = known.agg(*[F.count_if(F.col("label") == label).alias(str(label)) for label in (0, 1)]).first()
+    draw = spread_key("doc_id", seed=SAMPLE_SEED) / float(1 << 62)
+    chosen = known.where(draw < F.when(F.col("label") == 1, per_class / max(sizes["1"], 1)).otherwise(per_class / max(sizes["0"], 1)))
+    samples = labelled_trigrams(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), per_class)
     good, bad = ([codes for codes, _ in samples.get(label, [])] for label in ("1", "0"))
     return QualityModel(good, bad)
 

@@ -58,7 +58,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, as learned from the labels outside the held-out quarter."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit_quality(docs.where(~held_out()).join(labels, "doc_id"))
+    model = quality.fit_quality(docs, labels.where(~held_out()))
     scores = quality.score_quality(docs, model)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 

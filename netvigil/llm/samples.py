@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from netvigil.llm.frames import spread_key
 from netvigil.llm.text_arrays import NO_TRIGRAM, byte_trigrams, slices, text_buffers
 
+SAMPLE_SEED = 11
+
 
 def labelled_trigrams(labelled: DataFrame, per_class: int) -> dict[str, list[tuple[np.ndarray, np.ndarray]]]:
     """Trigram codes and counts of about ``per_class`` texts of each class.
@@ -26,7 +28,7 @@ def labelled_trigrams(labelled: DataFrame, per_class: int) -> dict[str, list[tup
     if not sizes:
         return {}
     shares = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, per_class / n))])
-    chosen = rows.where(spread_key("doc_id", seed=11) < F.element_at(shares, F.col("label")) * float(1 << 62))
+    chosen = rows.where(spread_key("doc_id", seed=SAMPLE_SEED) < F.element_at(shares, F.col("label")) * float(1 << 62))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

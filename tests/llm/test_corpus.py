@@ -177,10 +177,27 @@ def test_models_of_odd_rows(odd_docs, no_docs):
     found = {r["doc_id"]: r for r in language.identify_languages(odd_docs, model).collect()}
     assert {i for i, r in found.items() if r["lang_pred"] == "und"} == {1, 2, 3, 4}
     assert language.identify_languages(odd_docs, language.fit_languages(no_docs)).where("lang_pred <> 'und'").count() == 0
-    nothing = quality.fit_quality(no_docs.selectExpr("doc_id", "text", "1 AS label"))
+    nothing = quality.fit_quality(no_docs, no_docs.selectExpr("doc_id", "1 AS label"))
     assert {r["score"] for r in quality.score_quality(odd_docs, nothing).collect()} == {0.5}
 
 
+def test_quality_of_held_out_documents(spark, data_root):
+    """At least 95 % of the good documents and 85 % of the bad ones are told right."""
+    folder = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    found = queries.document_quality(spark, folder).where("held_out").join(labels, "doc_id").groupBy("label")
+    for row in found.agg(F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("right")).collect():
+        assert row["right"] >= (0.95 if row["label"] else 0.85)
+
+
+def test_quality_sample_shuffles_no_text(spark, sf001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quality, "labelled_trigrams", lambda rows, n: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or {})
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    quality.fit_quality(docs, labels.withColumnRenamed("quality", "label"))
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_mixture_finds_both_languages():
     sample = lambda text: [(np.arange(i, i + 3), np.array([5, 5, 5])) for i in text]
     model = language.LanguageModel({"a": sample([0]), "b": sample([100])})
