@@ -248,6 +248,18 @@ def nonce_key(scope: Column, nonce: Column) -> Column:
     return F.concat_ws("\u0000", scope, F.lower(F.btrim(nonce, F.lit(WS_CHARS))))
 
 
+def fold_uses(times: np.ndarray, expires: int, ttl: int) -> tuple[np.ndarray, int]:
+    """Which uses of one nonce, in ascending ``times``, are replays, and when its last accepted use expires.
+
+    ``expires`` is the expiry stored before.  Only accepted uses are stepped through.
+    """
+    replay = np.ones(len(times), dtype=bool)
+    while (at := int(np.searchsorted(times, expires, side="right"))) < len(times):
+        replay[at] = False
+        expires = int(times[at]) + ttl
+    return replay, expires
+
+
 def _replay_scan(ttl_us: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cur_key = None

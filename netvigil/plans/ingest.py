@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netvigil.functions.times import iso_utc
@@ -58,21 +58,23 @@ def verify_signatures(spark: SparkSession, data_dir: str, secret: str = auth.DEF
     return req.where(has).select("request_id", exp.alias("expected"), auth.signature_ok(exp).alias("signature_ok"))
 
 
-def authentication_status(requests: DataFrame, stored: DataFrame, secret: str = auth.DEFAULT_SECRET) -> DataFrame:
-    """``request_id, status`` (plus the validated columns): first failing check wins."""
-    v = auth.parse_event_bodies(requests).withColumn("fresh", auth.freshness_status())
-    eligible = v.where(F.col("reject_reason").isNull() & (F.col("fresh") == "ok"))
-    replays = auth.replay_flags(eligible, stored)
-    exp = auth.expected_signature(secret)
-    j = v.join(replays, "request_id", "left")
-    status = (
+def request_status(secret: str = auth.DEFAULT_SECRET) -> Column:
+    """The first failing check of a request with ``reject_reason``, ``fresh`` and ``replay``, or ``ok``."""
+    return (
         F.when(F.col("reject_reason").isNotNull(), F.lit("invalid_body"))
         .when(F.col("fresh") != "ok", F.col("fresh"))
         .when(F.col("replay"), F.lit("replay"))
-        .when(~auth.signature_ok(exp), F.lit("bad_signature"))
+        .when(~auth.signature_ok(auth.expected_signature(secret)), F.lit("bad_signature"))
         .otherwise(F.lit("ok"))
     )
-    return j.withColumn("status", status)
+
+
+def authentication_status(requests: DataFrame, stored: DataFrame, secret: str = auth.DEFAULT_SECRET) -> DataFrame:
+    """``request_id, status`` (plus the validated columns): first failing check wins."""
+    v = auth.parse_event_bodies(requests).withColumn("fresh", auth.freshness_status())
+    eligible = v.where(F.col("reject_reason").isNull() & (F.col("fresh") == "ok"))
+    replays = auth.replay_flags(eligible, stored)
+    return v.join(replays, "request_id", "left").withColumn("status", request_status(secret))
 
 
 def authenticate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,97 +1,114 @@
 """Streaming replay guard and signed ingest.
 
-Each micro-batch runs the batch checks; nonce state is a small versioned
-table (one version per batch, holding only unexpired nonces), so a retried or
-restarted batch starts from the same state and rewrites the same output.
+The expiry of every used nonce is keyed state of the query, kept in its
+checkpoint.  A timer drops it once event time has passed the expiry.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from netvigil.operators import auth
-from netvigil.plans.ingest import INGEST_COLUMNS, accepted_events, authentication_status, consumed_nonces
+from netvigil.plans.ingest import accepted_events, request_status
 from netvigil.sources.tables import read_table, work_dir
-from netvigil.streaming.common import VersionedState, read_batches, run_available, table_stream, write_batch
+from netvigil.streaming.common import run_available, table_stream, write_batch
 
-NONCE_STATE = "scope string, nonce string, expires_at timestamp"
+ORDER_SLACK = "1 hour"
+NEVER = -(1 << 62)
 
 
-def _merge_state(prev: DataFrame, used: DataFrame, batch: DataFrame) -> DataFrame:
-    """Previous nonces plus newly stored ones, latest expiry per key, expired ones dropped.
+def _use_nonces(columns: list[str], ttl_us: int):
+    def use(key: Any, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(parts)).sort_values(["received_us", "request_id"])
+        rows["replay"] = None
+        if rows["uses_nonce"].iloc[0]:
+            before = max(state.get[0] if state.exists else NEVER, int(rows["stored_until"].iloc[0]))
+            seconds = rows["received_us"].to_numpy() // 1_000_000 * 1_000_000
+            rows["replay"], expires = auth.fold_uses(seconds, before, ttl_us)
+            state.update((expires,))
+            state.setTimeoutTimestamp(max(expires // 1000, state.getCurrentWatermarkMs()) + 1)
+        yield rows[columns]
 
-    The stream arrives in receive order, so a nonce that expired before this
-    batch's newest request can no longer cause a replay.
+    return use
+
+
+def with_replays(requests: DataFrame, stored: DataFrame, ttl_seconds: int = auth.NONCE_TTL_SECONDS) -> DataFrame:
+    """Add ``replay`` to a stream of requests, and drop ``received_at`` for ``received_us``.
+
+    Rows with ``uses_nonce`` false pass with a null flag.  ``stored`` holds the
+    nonces known before the stream began.  Requests come in receive order;
+    ``ORDER_SLACK`` is how far one may lag behind and still be judged.  A task
+    holds the uses of one nonce within one micro-batch.
     """
-    newest = batch.agg(F.max(F.unix_seconds("received_at")).alias("__now"))
-    allrows = prev.select("scope", F.lower(F.btrim("nonce", F.lit(auth.WS_CHARS))).alias("nonce"), "expires_at").unionByName(used)
-    merged = allrows.groupBy("scope", "nonce").agg(F.max("expires_at").alias("expires_at"))
-    return merged.crossJoin(F.broadcast(newest)).where(
-        F.col("__now").isNull() | (F.unix_micros("expires_at") >= F.col("__now") * F.lit(1_000_000))
-    ).drop("__now")
+    known = stored.groupBy(auth.nonce_key(F.col("scope"), F.col("nonce")).alias("key")).agg(
+        F.max(F.unix_micros("expires_at")).alias("stored_until")
+    )
+    own = F.concat(F.lit("\u0001"), F.col("request_id").cast("string"))
+    rows = (
+        requests.withWatermark("received_at", ORDER_SLACK)
+        .withColumn("received_us", F.unix_micros("received_at"))
+        .withColumn("key", F.when(F.col("uses_nonce"), auth.nonce_key(F.col("scope"), F.col("nonce"))).otherwise(own))
+        .join(known, "key", "left")
+        .na.fill(NEVER, ["stored_until"])
+    )
+    fields = {f.name: f.dataType.simpleString() for f in requests.schema if f.name not in ("received_at", "uses_nonce")}
+    fields |= {"received_us": "long", "replay": "boolean"}
+    return rows.groupBy("key").applyInPandasWithState(
+        _use_nonces(list(fields), ttl_seconds * 1_000_000),
+        ", ".join(f"`{name}` {kind}" for name, kind in fields.items()),
+        "expires long",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
 
 
-def replay_guard_stream(spark: SparkSession, requests: DataFrame, initial: DataFrame, base: str) -> str:
+def replay_guard_stream(requests: DataFrame, stored: DataFrame, base: str) -> str:
+    """Write request_id and replay of every fresh request to the returned folder, once each."""
     out = os.path.join(base, "flags")
-    state = VersionedState(spark, os.path.join(base, "nonces"), NONCE_STATE)
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        prev = state.before(batch_id)
-        prev = prev if prev is not None else initial.select("scope", "nonce", "expires_at")
-        fresh = df.where(auth.freshness_status() == "ok").persist()
-        flags = auth.replay_flags(fresh, prev).persist()
-        write_batch(flags, out, batch_id)
-        used = fresh.join(flags.where(~F.col("replay")), "request_id").select(
-            "scope",
-            F.lower(F.btrim("nonce", F.lit(auth.WS_CHARS))).alias("nonce"),
-            F.timestamp_seconds(F.unix_seconds("received_at") + F.lit(auth.NONCE_TTL_SECONDS)).alias("expires_at"),
-        )
-        state.write(_merge_state(prev, used, fresh), batch_id)
-        flags.unpersist()
-        fresh.unpersist()
-
-    run_available(requests.writeStream.foreachBatch(sink), os.path.join(base, "checkpoint"))
+    fresh = requests.where(auth.freshness_status() == "ok").select("request_id", "received_at", "scope", "nonce")
+    flags = with_replays(fresh.withColumn("uses_nonce", F.lit(True)), stored).select("request_id", "replay")
+    run_available(flags.writeStream.format("parquet").option("path", out), os.path.join(base, "checkpoint"))
     return out
 
 
 def stream_replay_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay flags of fresh requests read as a stream, with nonce state across batches."""
     base = work_dir(spark, "stream-replay-guard")
-    out = replay_guard_stream(
-        spark, table_stream(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "request_nonces"), base
+    return spark.read.parquet(
+        replay_guard_stream(table_stream(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "request_nonces"), base)
     )
-    return read_batches(spark, out, "request_id long, replay boolean").select("request_id", "replay")
 
 
-def ingest_stream(spark: SparkSession, requests: DataFrame, initial: DataFrame, base: str, secret: str = auth.DEFAULT_SECRET) -> str:
-    events_out = os.path.join(base, "events")
-    rejects_out = os.path.join(base, "rejects")
-    state = VersionedState(spark, os.path.join(base, "nonces"), NONCE_STATE)
+def ingest_stream(requests: DataFrame, stored: DataFrame, base: str, secret: str = auth.DEFAULT_SECRET) -> str:
+    """Write accepted events to the returned folder and rejected requests, with their reason, beside it."""
+    events_out, rejects_out = os.path.join(base, "events"), os.path.join(base, "rejects")
+    checked = auth.parse_event_bodies(requests).withColumn("fresh", auth.freshness_status()).drop("doc", "is_object")
+    checked = checked.withColumn("uses_nonce", F.col("reject_reason").isNull() & (F.col("fresh") == "ok"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        prev = state.before(batch_id)
-        prev = prev if prev is not None else initial.select("scope", "nonce", "expires_at")
-        batch = df.persist()
-        checked = authentication_status(batch, prev, secret).persist()
-        events, rejects = accepted_events(batch, prev, True, secret, checked=checked)
+        batch = df.withColumn("received_at", F.timestamp_micros("received_us")).withColumn("status", request_status(secret))
+        batch = batch.withColumn("doc", F.try_parse_json(auth.standard_json(F.col("body")))).persist()
+        events, rejects = accepted_events(batch, stored, True, secret, checked=batch)
         write_batch(events, events_out, batch_id)
         write_batch(rejects, rejects_out, batch_id)
-        state.write(_merge_state(prev, consumed_nonces(checked), batch), batch_id)
-        checked.unpersist()
         batch.unpersist()
 
-    run_available(requests.writeStream.foreachBatch(sink), os.path.join(base, "checkpoint"))
+    run_available(with_replays(checked, stored).writeStream.foreachBatch(sink), os.path.join(base, "checkpoint"))
     return events_out
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed submissions validated, authenticated and stored as they arrive."""
     base = work_dir(spark, "stream-ingest")
-    out = ingest_stream(
-        spark, table_stream(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "request_nonces"), base
-    )
-    ev = spark.read.parquet(out)
-    return ev.select("request_id", "event_time", "src_ip", "dst_ip", "is_anomaly", "verdict", "features_json")
+    out = ingest_stream(table_stream(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "request_nonces"), base)
+    return spark.read.parquet(out).select("request_id", "event_time", "src_ip", "dst_ip", "is_anomaly", "verdict", "features_json")
