@@ -47,15 +47,30 @@ _SCAN_SCHEMA = (
 )
 
 
-def conversation_key(src_ip: Column, src_port: Column, dst_ip: Column, dst_port: Column, proto: Column) -> Column:
-    """The unordered pair of (address, port) endpoints plus protocol, as one text key."""
+def endpoints(src_ip: Column, src_port: Column, dst_ip: Column, dst_port: Column) -> tuple[Column, Column]:
+    """The sender and the receiver as (ip, port), the lower one first."""
     a = F.struct(src_ip.alias("ip"), src_port.alias("port"))
     b = F.struct(dst_ip.alias("ip"), dst_port.alias("port"))
-    lo = F.when(a <= b, a).otherwise(b)
-    hi = F.when(a <= b, b).otherwise(a)
+    return F.when(a <= b, a).otherwise(b), F.when(a <= b, b).otherwise(a)
+
+
+def conversation_key(src_ip: Column, src_port: Column, dst_ip: Column, dst_port: Column, proto: Column) -> Column:
+    """The unordered pair of (address, port) endpoints plus protocol, as one text key."""
+    lo, hi = endpoints(src_ip, src_port, dst_ip, dst_port)
     return F.concat_ws("|", lo["ip"], lo["port"].cast("string"), hi["ip"], hi["port"].cast("string"), proto.cast("string"))
 
 
+def flow_starts(t: np.ndarray, idle_ms: int, active_ms: int) -> np.ndarray:
+    """Where flows begin among the ascending packet times of one conversation."""
+    idle = np.flatnonzero(np.diff(t, prepend=t[:1] - idle_ms) >= idle_ms)
+    starts = []
+    for start, end in zip(idle, [*idle[1:], len(t)]):
+        while start < end:
+            starts.append(start)
+            start += int(np.searchsorted(t[start:end], t[start] + active_ms))
+    return np.array(starts, dtype=np.int64)
+
+
 def _assign_flows(idle_ms: int, active_ms: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # state carried across batches of the same partition

@@ -1,28 +1,32 @@
-"""Streaming flow assembly with an event-time watermark.
-
-Packets that arrive more than the allowed lateness behind the newest packet
-of earlier micro-batches are dropped and counted.  Kept packets wait in a
-versioned state table until their flow can no longer change: no packet at or
-after the watermark can join a flow whose last packet is an idle timeout
-before it, or whose first packet is an active timeout before it.  Such flows
-are emitted once; the rest stay pending.  A flow emitted this way is exactly
-the flow the batch assembly gives over all kept packets.
+"""Streaming flow assembly.
+
+The packets of open flows are keyed state of the query, one entry for each
+conversation, kept in its checkpoint.  The watermark trails the newest packet by
+the allowed lateness.  No packet before it is accepted any more, so once it
+passes a flow's idle or active timeout, a timer emits the flow.  What is emitted
+are exactly the flows that the batch assembly gives over all accepted packets.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from typing import Any
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from netvigil.operators import flows
-from netvigil.sources.tables import folder_names, work_dir
-from netvigil.streaming.common import VersionedState, read_batches, run_available, table_stream, write_batch
+from netvigil.sources.tables import work_dir
+from netvigil.streaming.common import folder_stream, read_batches, run_available, table_stream, write_batch
 
 LATENESS_MS = 2 * 3600 * 1000
 PACKETS = "packet_id long, ts timestamp, src_ip string, src_port int, dst_ip string, dst_port int, protocol int, size int"
-CLOCK = "max_ms long"
+CONVERSATION = ("low_ip", "low_port", "high_ip", "high_port", "protocol")
+HELD = np.dtype([("t", "i8"), ("packet_id", "i8"), ("size", "i8"), ("from_low", "?")])
 FLOW_SCHEMA = (
     "src_ip string, src_port int, dst_ip string, dst_port int, protocol int, first_seen_ms long, last_seen_ms long, "
     "bidirectional_duration_ms long, bidirectional_packets long, bidirectional_bytes long, src2dst_packets long, "
@@ -31,35 +35,43 @@ FLOW_SCHEMA = (
 )
 
 
-def _cols(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("packet_id").cast("long"),
-        "ts",
-        "src_ip",
-        F.col("src_port").cast("int"),
-        "dst_ip",
-        F.col("dst_port").cast("int"),
-        F.col("protocol").cast("int"),
-        F.col("size").cast("int"),
-    )
-
-
-def _emit(pending: DataFrame, watermark_ms: int | None, idle_ms: int, active_ms: int):
-    """``(final_flows, still_pending_packets)`` for the buffered packets at ``watermark_ms``
-    (None flushes everything)."""
-    scanned = flows.assign(pending, idle_ms, active_ms).persist()
-    stats = flows.flow_stats(scanned, keep_conv=True)
-    if watermark_ms is None:
-        final = stats
-    else:
-        wm = F.lit(watermark_ms)
-        final = stats.where((F.col("last_seen_ms") + idle_ms <= wm) | (F.col("first_seen_ms") + active_ms <= wm))
-    final = final.persist()
-    keys = final.select("conv", F.col("first_seen_ms").alias("flow_first"))
-    rest = scanned.join(keys, ["conv", "flow_first"], "left_anti").select(
-        "packet_id", F.timestamp_millis("t").alias("ts"), "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "size"
-    )
-    return final.drop("conv"), rest, scanned
+def _flow(conversation: tuple, packets: np.ndarray) -> tuple:
+    """The row of one flow; its first packet names the source."""
+    low, high, sizes = conversation[:2], conversation[2:4], packets["size"]
+    source, target = (low, high) if packets["from_low"][0] else (high, low)
+    sent = packets["from_low"] == packets["from_low"][0]
+    first, last, n, total = int(packets["t"][0]), int(packets["t"][-1]), len(packets), int(sizes.sum())
+    spread = float(sizes.std(ddof=1)) if n > 1 else 0.0
+    n_sent, sent_bytes = int(sent.sum()), int(sizes[sent].sum())
+    counts = (n, total, n_sent, sent_bytes, n - n_sent, total - sent_bytes)
+    return (*source, *target, conversation[4], first, last, last - first, *counts, total / n, spread)
+
+
+def _close_flows(idle_ms: int, active_ms: int):
+    def close(key: Any, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if key[0] is None:  # a tick of the clock
+            return
+        held = [np.frombuffer(state.get[0], HELD)] if state.exists else []
+        if not state.hasTimedOut:
+            held += [np.rec.fromarrays([part[name] for name in HELD.names], dtype=HELD) for part in parts]
+        packets = np.concatenate(held)
+        packets = packets[np.lexsort((packets["packet_id"], packets["t"]))]
+        packets = packets[np.diff(packets["packet_id"], prepend=packets["packet_id"][0] - 1) != 0]  # copies follow each other
+        starts = flows.flow_starts(packets["t"], idle_ms, active_ms)
+        ends = np.append(starts[1:], len(packets))
+        due = np.minimum(packets["t"][ends - 1] + idle_ms, packets["t"][starts] + active_ms)
+        now = state.getCurrentWatermarkMs()
+        closed = int(np.searchsorted(due, now, side="right"))
+        if closed < len(starts):
+            state.update((packets[starts[closed] :].tobytes(),))
+            state.setTimeoutTimestamp(int(due[closed]))
+        elif state.exists:
+            state.remove()
+        if closed:
+            rows = [_flow(key, packets[a:b]) for a, b in zip(starts[:closed], ends[:closed])]
+            yield pd.DataFrame(rows, columns=flows.FLOW_COLUMNS)
+
+    return close
 
 
 def assemble_stream(
@@ -70,55 +82,44 @@ def assemble_stream(
     idle_ms: int = flows.IDLE_MS,
     active_ms: int = flows.ACTIVE_MS,
 ) -> None:
-    pending_state = VersionedState(spark, os.path.join(base, "pending"), PACKETS)
-    clock_state = VersionedState(spark, os.path.join(base, "clock"), CLOCK)
-    out, dropped_out = os.path.join(base, "flows"), os.path.join(base, "dropped")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        prev_clock = clock_state.before(batch_id)
-        prev_max = prev_clock.first()["max_ms"] if prev_clock is not None else None
-        prev_pending = pending_state.before(batch_id) or spark.createDataFrame([], PACKETS)
-        batch = _cols(df).withColumn("__t", F.floor(F.unix_micros("ts") / 1000).cast("long")).persist()
-        late = F.lit(False) if prev_max is None else (F.col("__t") < F.lit(prev_max - lateness_ms))
-        write_batch(batch.where(late).agg(F.count(F.lit(1)).alias("dropped")), dropped_out, batch_id)
-        kept = batch.where(~late).drop("__t")
-        new_max = batch.agg(F.max("__t")).first()[0]
-        max_ms = max(v for v in (prev_max, new_max) if v is not None) if (prev_max or new_max) is not None else None
-        watermark = None if max_ms is None else max_ms - lateness_ms
-        buffer = prev_pending.unionByName(kept)
-        if watermark is None:
-            final, rest, scanned = _emit(buffer, -(2**62), idle_ms, active_ms)
-        else:
-            final, rest, scanned = _emit(buffer, watermark, idle_ms, active_ms)
-        write_batch(final, out, batch_id)
-        pending_state.write(rest, batch_id)
-        clock_state.write(spark.createDataFrame([(max_ms,)], CLOCK), batch_id)
-        scanned.unpersist()
-        final.unpersist()
-        batch.unpersist()
-
-    run_available(packets.writeStream.foreachBatch(sink), os.path.join(base, "checkpoint"))
-
-
-def flush(spark: SparkSession, base: str, idle_ms: int = flows.IDLE_MS, active_ms: int = flows.ACTIVE_MS) -> None:
-    """Close every pending flow once the stream has ended (all flows time out)."""
-    pending_state = VersionedState(spark, os.path.join(base, "pending"), PACKETS)
-    last = pending_state.before(2**62)
-    if last is None:
-        return
-    final, _, scanned = _emit(last, None, idle_ms, active_ms)
-    final.write.mode("overwrite").parquet(os.path.join(base, "flushed"))
-    scanned.unpersist()
+    """Read all packets available now and write every flow that has timed out, once, under ``base``.
+
+    A packet is dropped if an earlier micro-batch held one more than
+    ``lateness_ms`` newer; drops are counted.  The state of a conversation holds
+    its packets of about the allowed lateness.
+    """
+    ticks = os.path.join(base, "ticks")
+    spark.createDataFrame([], PACKETS).write.mode("ignore").parquet(ticks)
+    names = [field.name for field in spark.createDataFrame([], PACKETS).schema]
+    clocked = packets.select(*names).union(folder_stream(spark, ticks, PACKETS)).withWatermark("ts", f"{lateness_ms + 1} milliseconds")
+    src_port, dst_port = (F.coalesce(name, F.lit(0)) for name in ("src_port", "dst_port"))
+    low, high = flows.endpoints(F.col("src_ip"), src_port, F.col("dst_ip"), dst_port)
+    rows = clocked.select(
+        "ts",
+        *[end[part].alias(f"{name}_{part}") for name, end in (("low", low), ("high", high)) for part in ("ip", "port")],
+        "protocol",
+        F.expr("unix_micros(ts) div 1000").alias("t"),
+        "packet_id",
+        "size",
+        (F.struct("src_ip", src_port) == F.struct(low["ip"], low["port"])).alias("from_low"),
+    )
+    closed = rows.groupBy(*CONVERSATION).applyInPandasWithState(
+        _close_flows(idle_ms, active_ms), FLOW_SCHEMA, "packets binary", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    writer = closed.writeStream.format("parquet").option("path", os.path.join(base, "flows"))
+    for batch_id, dropped in run_available(writer, os.path.join(base, "checkpoint")).items():
+        write_batch(spark.createDataFrame([(dropped,)], "dropped long"), os.path.join(base, "dropped"), batch_id)
+
+
+def end_capture(spark: SparkSession, base: str) -> None:
+    """Move the clock past every timeout: the next run emits all open flows and accepts no packet any more."""
+    tick = spark.range(1).selectExpr("timestamp'2260-01-01' AS ts")
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) if f.name != "ts" else F.col("ts") for f in spark.createDataFrame([], PACKETS).schema]
+    tick.select(*columns).write.mode("append").parquet(os.path.join(base, "ticks"))
 
 
 def assembled_flows(spark: SparkSession, base: str) -> DataFrame:
-    parts = [read_batches(spark, os.path.join(base, "flows"), FLOW_SCHEMA).drop("batch_id")]
-    if folder_names(spark, os.path.join(base, "flushed")):
-        parts.append(spark.read.parquet(os.path.join(base, "flushed")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.read.schema(FLOW_SCHEMA).parquet(os.path.join(base, "flows"))
 
 
 def dropped_late(spark: SparkSession, base: str) -> DataFrame:
@@ -128,7 +129,8 @@ def dropped_late(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_assemble_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows assembled from the packet capture read as a stream, emitted once each."""
-    base = work_dir(spark, "stream-flows")
-    assemble_stream(spark, table_stream(spark, data_dir, "packets"), base)
-    flush(spark, base)
+    base, packets = work_dir(spark, "stream-flows"), table_stream(spark, data_dir, "packets")
+    assemble_stream(spark, packets, base)
+    end_capture(spark, base)
+    assemble_stream(spark, packets, base)
     return assembled_flows(spark, base)
