@@ -14,177 +14,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netvigil.functions.contract import FEATURE_COLUMNS, FEATURES
+from netvigil.functions.contract import FEATURES
 from netvigil.functions.hashing import hmac_sha256_hex
-from netvigil.functions.numbers import INTEGER_PATTERN, finite_number_columns
+from netvigil.functions.numbers import INTEGER_PATTERN
 from netvigil.functions.text import WS_CHARS
 from netvigil.functions.times import parse_free_time
+from netvigil.sources.event_json import EVENT_FIELDS, EVENT_TYPE, read_events
 
 DEFAULT_SECRET = "demo-ingest-secret"
 MAX_SKEW_SECONDS = 120
 NONCE_TTL_SECONDS = 300
 
-# The submitted event schema: field -> kind.
-EVENT_FIELDS: dict[str, str] = {
-    "event_time": "datetime",
-    "sensor_name": "string",
-    "flow_id": "integer",
-    "src_ip": "string",
-    "src_port": "integer",
-    "dst_ip": "string",
-    "dst_port": "integer",
-    "proto": "string",
-    "features_json": "object",
-    "mlp_score": "number",
-    "mlp_anom": "boolean",
-    "iso_score": "number",
-    "iso_anom": "boolean",
-    "is_anomaly": "boolean",
-    "verdict": "string",
-}
-REQUIRED_FIELDS = ("event_time", "src_ip", "dst_ip")
-MAX_LENGTHS = {"src_ip": 45, "dst_ip": 45, "sensor_name": 64, "proto": 16, "verdict": 16}
-
-ISO_DATETIME = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
-)
-NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-
-
-def _vget(v: Column, field: str) -> Column:
-    return F.try_variant_get(v, f"$.{field}", "variant")
-
-
-def _kind(v: Column) -> Column:
-    """JSON kind of a variant value: OBJECT, ARRAY, STRING, BOOLEAN, number type or VOID."""
-    return F.when(v.isNull(), F.lit(None)).otherwise(F.upper(F.schema_of_variant(v)))
-
-
-def _text(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
-
-
-def _is_number(kind: Column) -> Column:
-    return kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-
-
-def _type_ok(kind_name: str, k: Column, s: Column, num: Column) -> Column:
-    """Whether a field of JSON kind ``k`` (text ``s``, numeric value ``num``) has the declared type."""
-    if kind_name == "string":
-        return k == "STRING"
-    if kind_name == "object":
-        return k.startswith("OBJECT")
-    if kind_name == "number":
-        return _is_number(k) | ((k == "STRING") & s.rlike(NUMBER_TEXT))
-    if kind_name == "integer":
-        return (_is_number(k) & (num == F.floor(num))) | ((k == "STRING") & s.rlike(r"^\s*[+-]?\d+\s*$"))
-    if kind_name == "boolean":
-        return (k == "BOOLEAN") | (_is_number(k) & num.isin(0.0, 1.0)) | ((k == "STRING") & F.lower(s).isin("true", "false"))
-    if kind_name == "datetime":
-        return (k == "STRING") & F.btrim(s, F.lit(WS_CHARS)).rlike(ISO_DATETIME) & parse_free_time(s).isNotNull()
-    raise ValueError(kind_name)
-
-
-def _bool_value(v: Column) -> Column:
-    k = _kind(v)
-    s = F.lower(_text(v))
-    num = F.try_variant_get(v, "$", "double")
-    return (
-        F.when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(_is_number(k) & num.isin(0.0, 1.0), num == 1.0)
-        .when((k == "STRING") & s.isin("true", "false"), s == "true")
-    )
-
-
-def standard_json(body: Column) -> Column:
-    """The body with bare ``NaN`` and ``Infinity`` tokens quoted; senders write them, strict JSON has none."""
-    rest_outside_strings = r'(?=(?:[^"\\]|"(?:[^"\\]|\\.)*+")*+$)'
-    bare = r'(?<![\w"])(-?Infinity|NaN)(?![\w"])' + rest_outside_strings
-    return F.when(body.contains("Infinity") | body.contains("NaN"), F.regexp_replace(body, bare, '"$1"')).otherwise(body)
-
 
 def parse_event_bodies(requests: DataFrame) -> DataFrame:
-    """Add ``doc`` (the body as a variant) and ``reject_reason`` (null when valid).
+    """Add ``event`` (the typed fields of the body), ``is_object`` and ``reject_reason`` (null when valid).
 
     Checks, first failing wins: not_object, unknown_field, missing_field,
-    bad_type, too_long.  Field values are extracted once per row in narrow
-    projections before the checks read them.
+    bad_type, too_long.  Each body is read once.
     """
-    base_cols = requests.columns
-    df = requests.withColumn("__json", standard_json(F.col("body")))
-    df = df.withColumn("doc", F.try_parse_json("__json"))
-    # stage 1: each field's variant value, and the body's key list
-    df = df.select(
-        *base_cols,
-        "doc",
-        F.json_object_keys(F.col("__json")).alias("__keys"),
-        *[_vget(F.col("doc"), f).alias(f"__v_{f}") for f in EVENT_FIELDS],
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema)
+    read = requests.mapInArrow(read_events, f"{fields}, event {EVENT_TYPE}")
+    reason, no_time = F.col("event.reason"), parse_free_time(F.col("event.event_time")).isNull()
+    return read.select(
+        "*",
+        (F.coalesce(reason, F.lit("")) != "not_object").alias("is_object"),
+        # a date that no calendar has is of the wrong type, which comes before a text that is too long
+        F.when((reason.isNull() | (reason == "too_long")) & no_time, F.lit("bad_type")).otherwise(reason).alias("reject_reason"),
     )
-    # stage 2: kind, text and numeric value of each field
-    df = df.select(
-        *base_cols,
-        "doc",
-        "__keys",
-        (F.col("doc").isNotNull() & _kind(F.col("doc")).startswith("OBJECT")).alias("is_object"),
-        *[_kind(F.col(f"__v_{f}")).alias(f"__k_{f}") for f in EVENT_FIELDS],
-        *[_text(F.col(f"__v_{f}")).alias(f"__s_{f}") for f in EVENT_FIELDS],
-        *[F.try_variant_get(F.col(f"__v_{f}"), "$", "double").alias(f"__n_{f}") for f in EVENT_FIELDS],
-    )
-
-    def present(f: str) -> Column:
-        return F.col(f"__k_{f}").isNotNull() & (F.col(f"__k_{f}") != "VOID")
 
-    allowed = F.array(*[F.lit(k) for k in EVENT_FIELDS])
-    unknown = F.size(F.array_except(F.col("__keys"), allowed)) > 0
-    missing = F.lit(False)
-    for f in REQUIRED_FIELDS:
-        missing = missing | ~present(f)
-    bad = F.lit(False)
-    for f, kind in EVENT_FIELDS.items():
-        ok = _type_ok(kind, F.col(f"__k_{f}"), F.col(f"__s_{f}"), F.col(f"__n_{f}"))
-        bad = bad | (present(f) & ~F.coalesce(ok, F.lit(False)))
-    long_ = F.lit(False)
-    for f, n in MAX_LENGTHS.items():
-        long_ = long_ | (present(f) & (F.length(F.col(f"__s_{f}")) > n))
-    reason = (
-        F.when(~F.col("is_object"), F.lit("not_object"))
-        .when(unknown, F.lit("unknown_field"))
-        .when(missing, F.lit("missing_field"))
-        .when(bad, F.lit("bad_type"))
-        .when(long_, F.lit("too_long"))
-    )
-    return df.select(*base_cols, "doc", "is_object", reason.alias("reject_reason"))
 
-
-def typed_event_columns(doc: Column) -> list[Column]:
-    """The fields of a validated body, typed as the event store holds them."""
-
-    def g(f: str) -> Column:
-        return _vget(doc, f)
-
-    def num(f: str) -> Column:
-        return F.btrim(_text(g(f)), F.lit(WS_CHARS)).try_cast("double")
-
-    def whole(f: str, kind: str) -> Column:
-        # exact for every 64-bit value; null when it does not fit the column
-        return F.btrim(_text(g(f)), F.lit(WS_CHARS)).try_cast("decimal(38,6)").try_cast(kind)
-
-    return [
-        parse_free_time(_text(g("event_time"))).alias("event_time"),
-        _text(g("sensor_name")).alias("sensor_name"),
-        whole("flow_id", "long").alias("flow_id"),
-        _text(g("src_ip")).alias("src_ip"),
-        whole("src_port", "int").alias("src_port"),
-        _text(g("dst_ip")).alias("dst_ip"),
-        whole("dst_port", "int").alias("dst_port"),
-        _text(g("proto")).alias("proto"),
-        num("mlp_score").alias("mlp_score"),
-        _bool_value(g("mlp_anom")).alias("mlp_anom_in"),
-        num("iso_score").alias("iso_score"),
-        _bool_value(g("iso_anom")).alias("iso_anom"),
-        _bool_value(g("is_anomaly")).alias("is_anomaly_in"),
-        F.when(_kind(g("verdict")) == "STRING", _text(g("verdict"))).alias("verdict_in"),
-    ]
+def typed_event_columns() -> list[Column]:
+    """The fields of ``event``, typed as the event store holds them."""
+    renamed = {"mlp_anom": "mlp_anom_in", "is_anomaly": "is_anomaly_in", "verdict": "verdict_in"}
+    typed = {"event_time": parse_free_time(F.col("event.event_time"))}
+    typed |= {port: F.col(f"event.{port}").try_cast("int") for port in ("src_port", "dst_port")}
+    return [typed.get(name, F.col(f"event.{name}")).alias(renamed.get(name, name)) for name in EVENT_FIELDS if name != "features_json"]
 
 
 def verdict_columns() -> list[Column]:
@@ -200,17 +64,10 @@ def verdict_columns() -> list[Column]:
     ]
 
 
-def conformed_features(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Add ``features``: exactly the 34 contract keys from the body's features_json
-    (exact key, numbers read safely, others 0.0)."""
-    fj = F.get_json_object(standard_json(F.col("body")), "$.features_json")
-    m = F.from_json(fj, "map<string,string>")
-    picked = df.select(
-        *keep, *[F.try_element_at(m, F.lit(f)).alias(c) for f, c in zip(FEATURES, FEATURE_COLUMNS)]
-    )
-    nums = finite_number_columns(picked, list(FEATURE_COLUMNS), keep, booleans=True)
-    fmap = F.map_from_arrays(F.array(*[F.lit(f) for f in FEATURES]), F.array(*[F.col(c) for c in FEATURE_COLUMNS]))
-    return nums.select(*keep, fmap.alias("features"))
+def conformed_features() -> Column:
+    """Exactly the 34 contract keys with the finite numbers of the body's feature map; others are 0.0."""
+    sent = F.coalesce("event.features_json", F.array_repeat(F.lit(0.0), len(FEATURES)))
+    return F.map_from_arrays(F.array(*[F.lit(name) for name in FEATURES]), sent)
 
 
 # ---------------------------------------------------------------- request checks

@@ -35,12 +35,11 @@ def packets_to_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_features(assemble_flows(spark, data_dir))
 
 
-def detect_from_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live sensor path in batch: packets, flows, features, scores and verdicts."""
+def scored_packet_flows(spark: SparkSession, data_dir: str):
+    """``(events, set_aside)`` of the live sensor path in batch: packets, flows, features, scores and verdicts."""
     model = mlp_from_table(read_table(spark, data_dir, "mlp_weights"))
     scaler = scaler_from_table(read_table(spark, data_dir, "scaler_params"))
-    events, _ = score_feature_rows(packets_to_flow_features(spark, data_dir), model, scaler, FLOW_META)
-    return events.drop("iso_score", "iso_anom")
+    return score_feature_rows(packets_to_flow_features(spark, data_dir), model, scaler, FLOW_META)
 
 
 def distinct_sources_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

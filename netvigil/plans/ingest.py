@@ -28,13 +28,13 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 34-key feature map of every valid request."""
     v = auth.parse_event_bodies(_requests(spark, data_dir)).where(F.col("reject_reason").isNull())
-    return auth.conformed_features(v, ["request_id"])
+    return v.select("request_id", auth.conformed_features().alias("features"))
 
 
 def derive_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags and stored verdict of every request whose body is a JSON object."""
     v = auth.parse_event_bodies(_requests(spark, data_dir)).where("is_object")
-    typed = v.select("request_id", *auth.typed_event_columns(F.col("doc")))
+    typed = v.select("request_id", *auth.typed_event_columns())
     return typed.select("request_id", *auth.verdict_columns())
 
 
@@ -139,14 +139,11 @@ def accepted_events(
         reason = F.col("reject_reason")
     good = checked.where(ok)
     rejects = checked.where(~ok).select("request_id", "received_at", reason.alias("reason"))
-    typed = good.select("request_id", "received_at", "body", *auth.typed_event_columns(F.col("doc")))
-    typed = typed.select("*", *auth.verdict_columns())
-    feats = auth.conformed_features(typed, [c for c in typed.columns])
-    events = feats.withColumnRenamed("features", "features_json").select(*INGEST_COLUMNS, "received_at")
-    return events, rejects
+    typed = good.select("request_id", "received_at", auth.conformed_features().alias("features_json"), *auth.typed_event_columns())
+    return typed.select("*", *auth.verdict_columns()).select(*INGEST_COLUMNS, "received_at"), rejects
 
 
-def ingest_events(spark: SparkSession, data_dir: str, require_signature: bool = False) -> DataFrame:
+def submitted_events(spark: SparkSession, data_dir: str, require_signature: bool = False) -> DataFrame:
     """Accepted submitted events with conformed features and derived verdicts."""
     events, _ = accepted_events(
         _requests(spark, data_dir), read_table(spark, data_dir, "request_nonces"), require_signature

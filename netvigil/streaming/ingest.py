@@ -92,18 +92,18 @@ def stream_replay_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stream(requests: DataFrame, stored: DataFrame, base: str, secret: str = auth.DEFAULT_SECRET) -> str:
     """Write accepted events to the returned folder and rejected requests, with their reason, beside it."""
     events_out, rejects_out = os.path.join(base, "events"), os.path.join(base, "rejects")
-    checked = auth.parse_event_bodies(requests).withColumn("fresh", auth.freshness_status()).drop("doc", "is_object")
-    checked = checked.withColumn("uses_nonce", F.col("reject_reason").isNull() & (F.col("fresh") == "ok"))
+    uses_nonce = F.col("reject_reason").isNull() & (auth.freshness_status() == "ok")
+    sent = auth.parse_event_bodies(requests).withColumn("uses_nonce", uses_nonce).drop("event", "is_object", "reject_reason")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        batch = df.withColumn("received_at", F.timestamp_micros("received_us")).withColumn("status", request_status(secret))
-        batch = batch.withColumn("doc", F.try_parse_json(auth.standard_json(F.col("body")))).persist()
+        batch = auth.parse_event_bodies(df.withColumn("received_at", F.timestamp_micros("received_us")))
+        batch = batch.withColumn("fresh", auth.freshness_status()).withColumn("status", request_status(secret)).persist()
         events, rejects = accepted_events(batch, stored, True, secret, checked=batch)
         write_batch(events, events_out, batch_id)
         write_batch(rejects, rejects_out, batch_id)
         batch.unpersist()
 
-    run_available(with_replays(checked, stored).writeStream.foreachBatch(sink), os.path.join(base, "checkpoint"))
+    run_available(with_replays(sent, stored).writeStream.foreachBatch(sink), os.path.join(base, "checkpoint"))
     return events_out
 
 

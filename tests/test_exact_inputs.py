@@ -17,24 +17,59 @@ def event(**fields):
     return json.dumps(body | fields)
 
 
-def test_bodies_with_infinite_features_are_objects(spark):
-    # made-up event bodies
-    bodies = [
-        event(features_json={"Flow Duration": float("inf"), "Bwd Packet Length Max": float("nan"), "Flow IAT Max": 7}),
-        event(sensor_name="a: NaN, Infinity"),
-        event(features_json={"x": 1})[:-1] + ', "mlp_score": -Infinity',
-    ]
-    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
-    parsed = {r["request_id"]: r for r in auth.parse_event_bodies(rows).select("request_id", "is_object").collect()}
-    assert [parsed[i]["is_object"] for i in range(3)] == [True, True, False]
-    features = {r["request_id"]: r["features"] for r in auth.conformed_features(rows, ["request_id"]).collect()}
-    assert features[0]["Flow Duration"] == 0.0 and features[0]["Flow IAT Max"] == 7.0
+CASES = [
+    (event(), None),
+    (event(features_json={"Flow Duration": float("inf")}, mlp_score=float("inf"), sensor_name="a: NaN, Infinity"), None),
+    (event(mlp_score=1)[:-1] + ', "mlp_score": 0.25}', None),
+    (event(x=1)[:-1] + ', "x": 2}', "unknown_field"),
+    (event(is_anomaly="TRUE", mlp_anom=0, iso_anom=1.0, flow_id=" 12 ", src_port=80.0, mlp_score=" 1e-2", verdict=None), None),
+    (event(event_time="2026-03-02 10:00:00+0530", src_ip="a" * 45), None),
+    (event()[:-1], "not_object"),
+    ("[1]", "not_object"),
+    ("", "not_object"),
+    (None, "not_object"),
+    (event(extra=1, src_ip=None), "unknown_field"),
+    (event(src_ip=None, dst_ip=5), "missing_field"),
+    (event(event_time="2026-02-30T10:00:00Z", src_ip="a" * 46), "bad_type"),
+    (event(event_time="03/02/2026 10:00"), "bad_type"),
+    (event(flow_id=1.5), "bad_type"),
+    (event(flow_id=True), "bad_type"),
+    (event(mlp_anom=2), "bad_type"),
+    (event(mlp_score="NaN"), "bad_type"),
+    (event(features_json=[1]), "bad_type"),
+    (event(sensor_name=7), "bad_type"),
+    (event(src_ip="a" * 46), "too_long"),
+    (event(verdict="é" * 16), None),
+    (event(verdict="é" * 17), "too_long"),
+]
+
+
+def test_every_reason_to_reject_a_body(spark):
+    """Made-up bodies: of a repeated key the last value counts, and bare Infinity is a number."""
+    rows = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(CASES)], "request_id long, body string")
+    found = {r["request_id"]: r for r in auth.parse_event_bodies(rows).select("*", *auth.typed_event_columns()).collect()}
+    assert [found[i]["reject_reason"] for i in range(len(CASES))] == [reason for _, reason in CASES]
+    assert [found[i]["is_object"] for i in range(len(CASES))] == [reason != "not_object" for _, reason in CASES]
+    assert found[2]["mlp_score"] == 0.25
+    lenient = found[4]
+    assert (lenient["is_anomaly_in"], lenient["mlp_anom_in"], lenient["iso_anom"]) == (True, False, True)
+    assert (lenient["flow_id"], lenient["src_port"], lenient["mlp_score"], lenient["verdict_in"]) == (12, 80, 0.01, None)
+
+
+def test_feature_maps_have_the_contract_keys(spark):
+    # made-up feature values
+    sent = {"Flow Duration": float("inf"), "Bwd Packet Length Max": "1_0.5 ", "Flow IAT Max": 7, "Dst Port": 3, "Packet Length Std": True, "Idle Mean": {"a": 1}}
+    rows = spark.createDataFrame([(event(features_json=sent),), (event(features_json=None),)], "body string")
+    first, second = (r["f"] for r in auth.parse_event_bodies(rows).select(auth.conformed_features().alias("f")).collect())
+    assert set(first) == set(second) == set(FEATURES) and set(second.values()) == {0.0}
+    assert {k: v for k, v in first.items() if v} == {"Bwd Packet Length Max": 10.5, "Flow IAT Max": 7.0, "Packet Length Std": 1.0}
 
 
 def test_integers_are_exact_and_never_stop_the_job(spark):
-    rows = spark.createDataFrame([(event(flow_id=9007199254740993, src_port=3_000_000_000, dst_port="443"),)], "body string")
-    row = rows.withColumn("doc", F.try_parse_json("body")).select(*auth.typed_event_columns(F.col("doc"))).first()
-    assert (row["flow_id"], row["src_port"], row["dst_port"]) == (9007199254740993, None, 443)
+    bodies = [event(flow_id=9007199254740993, src_port=3_000_000_000, dst_port="443"), event(flow_id=10**30, src_port=-1)]
+    rows = auth.parse_event_bodies(spark.createDataFrame([(b,) for b in bodies], "body string")).select("reject_reason", *auth.typed_event_columns())
+    found = [(r["reject_reason"], r["flow_id"], r["src_port"], r["dst_port"]) for r in rows.collect()]
+    assert found == [(None, 9007199254740993, None, 443), (None, None, -1, None)]
 
 
 def test_key_lookup_prefers_order_then_exact_case():

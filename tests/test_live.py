@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from netvigil.operators import events as ev
-from netvigil.plans import ingest, live, serving
+from netvigil.plans import datasets_io, ingest, live, serving
+from netvigil.sources.store import EventStore
 from tests.helpers import duck
 
 
@@ -18,7 +19,7 @@ def test_signed_events_add_their_blocks_once(spark, sf001, tmp_path):
     assert [(r.id, r.src_ip, r.action_type, r.target, r.description) for r in again if r.request_id is None] == old
     new = [r for r in again if r.request_id is not None]
     received = {r.request_id: r.received_at for r in spark.read.parquet(f"{sf001}/ingest_requests.parquet").collect()}
-    accepted = ingest.ingest_events(spark, sf001, require_signature=True).where("is_anomaly and length(src_ip) > 0").collect()
+    accepted = ingest.submitted_events(spark, sf001, require_signature=True).where("is_anomaly and length(src_ip) > 0").collect()
     expected = sorted(((received[e.request_id], e.request_id, e.src_ip) for e in accepted))
     assert expected and [(received[r.request_id], r.request_id, r.src_ip) for r in new] == expected
     assert min(r.id for r in new) > max(o[0] for o in old) and len({r.id for r in new}) == len(new)
@@ -55,3 +56,46 @@ def test_drift_takes_only_finite_numbers_under_the_exact_name(spark):
     got = {r.feature: r for r in ev.drift(events, scaler).collect()}
     assert got["a"].events == 6 and abs(got["a"].live_mean - 2 / 6) < 1e-12 and abs(got["a"].shift - (2 / 6 - 1)) < 1e-12
     assert abs(got["b"].live_mean - 1 / 6) < 1e-12 and abs(got["b"].zero_share - 5 / 6) < 1e-12
+
+
+def test_a_retried_batch_of_events_adds_nothing(spark, sf001, tmp_path):
+    store = str(tmp_path)
+    columns = ["id", "event_time", "src_ip", "verdict"]
+    first = datasets_io.append_flow_events(spark, sf001, store, "one").select(*columns).collect()
+    assert sorted(datasets_io.append_flow_events(spark, sf001, store, "one").select(*columns).collect()) == sorted(first)
+    old = spark.read.parquet(f"{sf001}/flow_events.parquet").select(*columns).collect()
+    new = sorted(set(first) - set(old))
+    expected = ingest.submitted_events(spark, sf001).join(spark.read.parquet(f"{sf001}/ingest_requests.parquet").select("request_id", "received_at"), "request_id")
+    expected = expected.orderBy("received_at", "request_id").collect()
+    assert [r[1:] for r in new] == [(e.event_time, e.src_ip, e.verdict) for e in expected]
+    assert [r.id for r in new] == list(range(max(r.id for r in old) + 1, max(r.id for r in old) + 1 + len(new)))
+    # a failed attempt leaves rows behind, but no commit; its retry replaces them
+    (tmp_path / "commits" / "batch=one").rename(tmp_path / "commits" / "failed")
+    assert EventStore(spark, store).read() is None
+    assert sorted(datasets_io.append_flow_events(spark, sf001, store, "one").select(*columns).collect()) == sorted(first)
+    both = datasets_io.append_flow_events(spark, sf001, store, "two")
+    assert both.count() == len(first) + len(new) and both.select("id").distinct().count() == both.count()
+    assert len([d for d in os.listdir(tmp_path / "events") if d.startswith("event_date=")]) == len({r.event_time.date() for r in new})
+
+
+def test_scored_flows_are_stored_and_the_rest_is_set_aside(spark, sf0001, tmp_path):
+    last = spark.read.parquet(f"{sf0001}/flow_events.parquet").agg(F.max("id")).first()[0]
+    jobs = {"posts": live.score_flow_posts, "summaries": live.score_flow_summaries, "packets": live.detect_from_packets}
+    for name, job in jobs.items():
+        options = {"action": "BLOCK"} if name == "posts" else {}
+        events, stored = job(spark, sf0001, str(tmp_path / name), **options), spark.read.parquet(str(tmp_path / name / "flow_events"))
+        assert events.count() == stored.count() == stored.where(f"id > {last}").select("id").distinct().count()
+        assert stored.where("is_anomaly <> (mlp_score >= 0.5) or verdict <> if(is_anomaly, 'anomaly', 'normal')").count() == 0
+    aside = spark.read.parquet(str(tmp_path / "posts" / "set_aside"))
+    bodies = {r["post_id"] for r in serving.rejected_flow_posts(spark, sf0001).collect()}
+    assert bodies and bodies == {r["post_id"] for r in aside.where("flow_index is null and reason is not null").collect()}
+    posted = spark.read.parquet(str(tmp_path / "posts" / "flow_events"))
+    actions = spark.read.parquet(str(tmp_path / "posts" / "firewall_actions"))
+    assert actions.count() == posted.where("is_anomaly and length(src_ip) > 0").count() > 0
+
+
+def test_logged_blocks_follow_the_existing_actions(spark, sf0001, tmp_path):
+    commands = live.auto_block_actions(spark, sf0001, str(tmp_path)).collect()
+    last = spark.read.parquet(f"{sf0001}/firewall_actions.parquet").agg(F.max("id")).first()[0]
+    logged = spark.read.parquet(str(tmp_path / "firewall_actions")).orderBy("id").collect()
+    assert [(r.id, r.event_id) for r in logged] == [(last + n, e) for n, e in enumerate(sorted(c.event_id for c in commands), 1)]
