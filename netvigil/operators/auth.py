@@ -1,14 +1,7 @@
-"""Signed event submissions: body validation, freshness, replay and signature checks.
-
-The replay check is a fold in receive order per nonce key; it runs as a
-sorted scan inside each hash partition of the key (constant memory, no group
-collected), with the stored nonces as initial state.
-"""
+"""Signed event submissions: body validation, freshness, replay and signature checks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,11 +12,14 @@ from netvigil.functions.hashing import hmac_sha256_hex
 from netvigil.functions.numbers import INTEGER_PATTERN
 from netvigil.functions.text import WS_CHARS
 from netvigil.functions.times import parse_free_time
+from netvigil.operators.stretches import folded, with_stretch
 from netvigil.sources.event_json import EVENT_FIELDS, EVENT_TYPE, read_events
 
 DEFAULT_SECRET = "demo-ingest-secret"
 MAX_SKEW_SECONDS = 120
 NONCE_TTL_SECONDS = 300
+NEVER = -(1 << 62)  # an expiry before all times
+RANGE_US = 3_600_000_000  # uses of a nonce are dealt to tasks by the hour
 
 
 def parse_event_bodies(requests: DataFrame) -> DataFrame:
@@ -117,61 +113,30 @@ def fold_uses(times: np.ndarray, expires: int, ttl: int) -> tuple[np.ndarray, in
     return replay, expires
 
 
-def _replay_scan(ttl_us: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cur_key = None
-        exp = None
-        for batch in batches:
-            keys = batch.column(0).to_pylist()
-            kind = batch.column(1).to_numpy(zero_copy_only=False)
-            t = batch.column(2).to_numpy(zero_copy_only=False)
-            rid = batch.column(3)
-            n = len(keys)
-            replay = np.zeros(n, dtype=bool)
-            is_req = np.zeros(n, dtype=bool)
-            for i in range(n):
-                k = keys[i]
-                if k != cur_key:
-                    cur_key, exp = k, None
-                if kind[i] == 0:  # stored nonce: initial state
-                    exp = t[i] if exp is None else max(exp, t[i])
-                    continue
-                is_req[i] = True
-                if exp is not None and exp >= t[i]:
-                    replay[i] = True
-                else:
-                    exp = t[i] + ttl_us
-            mask = pa.array(is_req)
-            yield pa.RecordBatch.from_arrays(
-                [rid.filter(mask), pa.array(replay).filter(mask)], names=["request_id", "replay"]
-            )
-
-    return run
-
-
 def replay_flags(requests: DataFrame, stored: DataFrame, ttl_seconds: int = NONCE_TTL_SECONDS) -> DataFrame:
     """``request_id, replay`` for requests, folding each nonce key in receive order.
 
     ``requests`` needs ``request_id, received_at, scope, nonce``; ``stored``
     the stored nonces ``scope, nonce, expires_at``.  A request is a replay when
     its key has an unexpired stored copy at its whole-second receive time;
-    otherwise it is stored with expiry now + ttl.  Rows of a key are hashed to
-    one partition and scanned in order with constant memory.
+    otherwise it is stored with expiry now + ttl.  After a pause longer than that,
+    only a copy stored before all requests can still count.  So the uses of a
+    nonce are cut at such pauses, and only repeated uses between two are folded.
     """
-    req = requests.select(
-        nonce_key(F.col("scope"), F.col("nonce")).alias("k"),
-        F.lit(1).alias("kind"),
-        (F.unix_seconds(F.col("received_at")) * F.lit(1_000_000)).alias("t"),
+    ttl = ttl_seconds * 1_000_000
+    key = nonce_key(F.col("scope"), F.col("nonce")).alias("k")
+    known = stored.groupBy(key).agg(F.max(F.unix_micros("expires_at")).alias("stored_until"))
+    uses = requests.select(
+        key,
+        (F.unix_seconds("received_at") * 1_000_000).alias("t"),
+        F.unix_micros("received_at").alias("received"),
         F.col("request_id").cast("long").alias("request_id"),
-        F.col("received_at").alias("ord_ts"),
     )
-    st = stored.select(
-        nonce_key(F.col("scope"), F.col("nonce")).alias("k"),
-        F.lit(0).alias("kind"),
-        F.unix_micros(F.col("expires_at")).alias("t"),
-        F.lit(None).cast("long").alias("request_id"),
-        F.lit(None).cast("timestamp").alias("ord_ts"),
-    )
-    rows = req.unionByName(st).repartition("k").sortWithinPartitions("k", "kind", "ord_ts", "request_id")
-    rows = rows.select("k", "kind", "t", "request_id")
-    return rows.mapInArrow(_replay_scan(ttl_seconds * 1_000_000), "request_id long, replay boolean")
+    uses = with_stretch(uses, "k", "t", ttl + 1, RANGE_US, "request_id").join(known, "k", "left").na.fill(NEVER, ["stored_until"])
+
+    def step(rows: pa.RecordBatch, times: np.ndarray, expires: int | None) -> tuple[np.ndarray, int]:
+        return fold_uses(times, rows.column("stored_until")[0].as_py() if expires is None else expires, ttl)
+
+    order = ["t", "received", "request_id"]
+    judged = folded(uses, "k", F.count("*") > 1, F.col("stored_until") >= F.col("t"), order, step, "replay")
+    return judged.select("request_id", "replay")

@@ -1,24 +1,20 @@
 """Packets grouped into two-way flows closed by idle and active timeouts.
 
-Packets are hash-partitioned by conversation (the unordered endpoint pair plus
-protocol) and sorted by time inside each partition.  One sorted scan per
-partition assigns each packet its flow's first time: a gap of at least the
-idle timeout, or reaching the active timeout since the flow began, opens a new
-flow.  The active rule depends on where the current flow began, so it is a
-fold; the scan keeps only the current flow's state, never a whole group.
-The per-flow statistics are then an ordinary grouped aggregate on the same
-partitioning (no second shuffle).
+Every conversation (the unordered endpoint pair plus protocol) is cut at its idle
+pauses, with its packets dealt to tasks by time range.  The active rule depends
+on where the current flow began, so it is a fold; only the few stretches that
+last that long go through it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netvigil.operators.stretches import folded, with_stretch
+
 IDLE_MS = 10_000
 ACTIVE_MS = 300_000
 
@@ -41,10 +37,7 @@ FLOW_COLUMNS = [
     "bidirectional_stddev_ps",
 ]
 
-_SCAN_SCHEMA = (
-    "conv string, flow_first long, fwd boolean, t long, packet_id long, src_ip string, src_port int, "
-    "dst_ip string, dst_port int, protocol int, size int"
-)
+RANGE_MS = 3_600_000  # packets of a conversation are dealt to tasks by the hour
 
 
 def endpoints(src_ip: Column, src_port: Column, dst_ip: Column, dst_port: Column) -> tuple[Column, Column]:
@@ -71,122 +64,33 @@ def flow_starts(t: np.ndarray, idle_ms: int, active_ms: int) -> np.ndarray:
     return np.array(starts, dtype=np.int64)
 
 
-def _assign_flows(idle_ms: int, active_ms: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # state carried across batches of the same partition
-        c_key = None
-        c_t = c_pid = c_first = 0
-        c_sip = None
-        c_sport = 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            conv = np.array(batch.column("conv").to_pylist(), dtype=object)
-            t = batch.column("t").to_numpy(zero_copy_only=False).astype(np.int64)
-            pid = batch.column("packet_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            n = len(t)
-            prev_key = np.empty(n, dtype=object)
-            prev_key[0] = c_key
-            prev_key[1:] = conv[:-1]
-            prev_t = np.empty(n, dtype=np.int64)
-            prev_t[0] = c_t
-            prev_t[1:] = t[:-1]
-            prev_pid = np.empty(n, dtype=np.int64)
-            prev_pid[0] = c_pid
-            prev_pid[1:] = pid[:-1]
-            same = conv == prev_key
-            # exact repeats of a packet are adjacent after the sort: keep one
-            keep = ~(same & (t == prev_t) & (pid == prev_pid))
-            if not keep.all():
-                idx = np.nonzero(keep)[0]
-                batch = batch.take(pa.array(idx))
-                conv, t, pid = conv[idx], t[idx], pid[idx]
-                n = len(t)
-                if n == 0:  # every packet was a copy of the last one of the batch before
-                    continue
-                prev_key = np.empty(n, dtype=object)
-                prev_key[0] = c_key
-                prev_key[1:] = conv[:-1]
-                prev_t = np.empty(n, dtype=np.int64)
-                prev_t[0] = c_t
-                prev_t[1:] = t[:-1]
-                same = conv == prev_key
-            sip = np.array(batch.column("src_ip").to_pylist(), dtype=object)
-            sport = batch.column("src_port").to_numpy(zero_copy_only=False).astype(np.int64)
-            brk = ~same | (t - prev_t >= idle_ms)
-            starts = np.nonzero(brk)[0]
-            flow_first = np.empty(n, dtype=np.int64)
-            first_row = np.empty(n, dtype=np.int64)  # -1 means the carried flow's first packet
-            bounds = list(starts) + [n]
-            segments = []
-            if len(starts) == 0 or starts[0] != 0:
-                segments.append((0, bounds[0] if len(starts) else n, c_first, -1))
-            for s, e in zip(starts, bounds[1:]):
-                segments.append((s, e, t[s], s))
-            for s, e, f, fr in segments:
-                if t[e - 1] - f < active_ms:
-                    flow_first[s:e] = f
-                    first_row[s:e] = fr
-                    continue
-                pos = s
-                while pos < e:
-                    nxt = pos + int(np.searchsorted(t[pos:e], f + active_ms, side="left"))
-                    if nxt == pos:  # this packet reaches the active limit: a new flow starts here
-                        f, fr = t[pos], pos
-                        continue
-                    flow_first[pos:nxt] = f
-                    first_row[pos:nxt] = fr
-                    pos = nxt
-                    if pos < e:
-                        f, fr = t[pos], pos
-            carried = first_row < 0
-            fr_idx = np.where(carried, 0, first_row)
-            f_sip = np.where(carried, c_sip, sip[fr_idx])
-            f_sport = np.where(carried, c_sport, sport[fr_idx])
-            fwd = (sip == f_sip) & (sport == f_sport)
-            last = n - 1
-            c_key, c_t, c_pid, c_first = conv[last], int(t[last]), int(pid[last]), int(flow_first[last])
-            c_sip, c_sport = f_sip[last], int(f_sport[last])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("conv"),
-                    pa.array(flow_first, type=pa.int64()),
-                    pa.array(fwd, type=pa.bool_()),
-                    batch.column("t"),
-                    batch.column("packet_id"),
-                    batch.column("src_ip"),
-                    batch.column("src_port"),
-                    batch.column("dst_ip"),
-                    batch.column("dst_port"),
-                    batch.column("protocol"),
-                    batch.column("size"),
-                ],
-                names=[
-                    "conv",
-                    "flow_first",
-                    "fwd",
-                    "t",
-                    "packet_id",
-                    "src_ip",
-                    "src_port",
-                    "dst_ip",
-                    "dst_port",
-                    "protocol",
-                    "size",
-                ],
-            )
-
-    return run
+def _active_flows(active_ms: int):
+    """Cut a stretch where a flow reaches the active limit; the state is the first time of the open flow."""
+
+    def step(_: pa.RecordBatch, t: np.ndarray, first: int | None) -> tuple[np.ndarray, int]:
+        firsts, at, first = np.empty(len(t), dtype=np.int64), 0, int(t[0]) if first is None else first
+        while at < len(t):
+            end = at + int(np.searchsorted(t[at:], first + active_ms))
+            firsts[at:end] = first
+            at = end
+            if at < len(t):
+                first = int(t[at])
+        return firsts, first
+
+    return step
 
 
 def assign(packets: DataFrame, idle_ms: int = IDLE_MS, active_ms: int = ACTIVE_MS) -> DataFrame:
-    """Each distinct packet with its conversation key ``conv``, time ``t`` (ms),
-    its flow's first time ``flow_first`` and direction ``fwd``."""
+    """Each distinct packet with its conversation ``conv``, time ``t`` (ms) and its flow's first time ``flow_first``.
+
+    A pause of ``idle_ms`` always ends a flow, so a stretch between two pauses
+    that is shorter than ``active_ms`` is one flow.  Only longer ones are folded.
+    """
     sport = F.coalesce(F.col("src_port"), F.lit(0)).cast("int")
     dport = F.coalesce(F.col("dst_port"), F.lit(0)).cast("int")
     rows = packets.select(
         conversation_key(F.col("src_ip"), sport, F.col("dst_ip"), dport, F.col("protocol")).alias("conv"),
-        F.floor(F.unix_micros("ts") / F.lit(1000)).cast("long").alias("t"),
+        F.expr("floor(unix_micros(ts) / 1000)").cast("long").alias("t"),
         F.col("packet_id").cast("long").alias("packet_id"),
         "src_ip",
         sport.alias("src_port"),
@@ -195,11 +99,9 @@ def assign(packets: DataFrame, idle_ms: int = IDLE_MS, active_ms: int = ACTIVE_M
         F.col("protocol").cast("int").alias("protocol"),
         F.col("size").cast("int").alias("size"),
     )
-    return (
-        rows.repartition("conv")
-        .sortWithinPartitions("conv", "t", "packet_id")
-        .mapInArrow(_assign_flows(idle_ms, active_ms), _SCAN_SCHEMA)
-    )
+    rows = with_stretch(rows, "conv", "t", idle_ms, RANGE_MS, "packet_id")
+    reaches_limit = F.max("t") - F.min("t") >= active_ms
+    return folded(rows, "conv", reaches_limit, F.col("stretch"), ["t", "packet_id"], _active_flows(active_ms), "flow_first")
 
 
 def assemble(packets: DataFrame, idle_ms: int = IDLE_MS, active_ms: int = ACTIVE_MS) -> DataFrame:
@@ -207,35 +109,22 @@ def assemble(packets: DataFrame, idle_ms: int = IDLE_MS, active_ms: int = ACTIVE
     return flow_stats(assign(packets, idle_ms, active_ms))
 
 
-def flow_stats(scanned: DataFrame, keep_conv: bool = False) -> DataFrame:
-    """Per-flow statistics of :func:`assign` output (grouped on the same partitioning)."""
-    size = F.col("size").cast("long")
-    agg = scanned.groupBy("conv", "flow_first").agg(
-        F.min_by(F.struct("src_ip", "src_port", "dst_ip", "dst_port", "protocol"), F.struct("t", "packet_id")).alias("e"),
+def flow_stats(assigned: DataFrame) -> DataFrame:
+    """Per-flow statistics of :func:`assign` output; the sender of a flow's first packet is its source."""
+    size, forward = F.col("size").cast("long"), F.struct("src_ip", "src_port") <= F.struct("dst_ip", "dst_port")
+    agg = assigned.groupBy("conv", "flow_first").agg(
+        F.min_by(F.struct("src_ip", "src_port", "dst_ip", "dst_port", "protocol", forward.alias("up")), F.struct("t", "packet_id")).alias("e"),
         F.max("t").alias("last_seen_ms"),
         F.count(F.lit(1)).alias("bidirectional_packets"),
         F.sum(size).alias("bidirectional_bytes"),
-        F.count_if("fwd").alias("src2dst_packets"),
-        F.coalesce(F.sum(F.when(F.col("fwd"), size)), F.lit(0)).alias("src2dst_bytes"),
+        F.count_if(forward).alias("up_packets"),
+        F.coalesce(F.sum(F.when(forward, size)), F.lit(0)).alias("up_bytes"),
         F.avg(size).alias("bidirectional_mean_ps"),
         F.coalesce(F.stddev_samp(size), F.lit(0.0)).alias("bidirectional_stddev_ps"),
     )
-    return agg.select(
-        *(["conv"] if keep_conv else []),
-        F.col("e.src_ip").alias("src_ip"),
-        F.col("e.src_port").alias("src_port"),
-        F.col("e.dst_ip").alias("dst_ip"),
-        F.col("e.dst_port").alias("dst_port"),
-        F.col("e.protocol").alias("protocol"),
-        F.col("flow_first").alias("first_seen_ms"),
-        "last_seen_ms",
-        (F.col("last_seen_ms") - F.col("flow_first")).alias("bidirectional_duration_ms"),
-        "bidirectional_packets",
-        "bidirectional_bytes",
-        "src2dst_packets",
-        "src2dst_bytes",
-        (F.col("bidirectional_packets") - F.col("src2dst_packets")).alias("dst2src_packets"),
-        (F.col("bidirectional_bytes") - F.col("src2dst_bytes")).alias("dst2src_bytes"),
-        "bidirectional_mean_ps",
-        "bidirectional_stddev_ps",
-    )
+    both = {"packets": F.col("bidirectional_packets"), "bytes": F.col("bidirectional_bytes")}
+    sent = {f"src2dst_{what}": F.when(F.col("e.up"), F.col(f"up_{what}")).otherwise(total - F.col(f"up_{what}")) for what, total in both.items()}
+    agg = agg.withColumns(sent).withColumns({f"dst2src_{what}": total - F.col(f"src2dst_{what}") for what, total in both.items()})
+    return agg.select("e.*", F.col("flow_first").alias("first_seen_ms"), "*").withColumn(
+        "bidirectional_duration_ms", F.col("last_seen_ms") - F.col("first_seen_ms")
+    ).select(*FLOW_COLUMNS)

@@ -21,7 +21,6 @@ from netvigil.sources.tables import read_table, work_dir
 from netvigil.streaming.common import run_available, table_stream, write_batch
 
 ORDER_SLACK = "1 hour"
-NEVER = -(1 << 62)
 
 
 def _use_nonces(columns: list[str], ttl_us: int):
@@ -32,7 +31,7 @@ def _use_nonces(columns: list[str], ttl_us: int):
         rows = pd.concat(list(parts)).sort_values(["received_us", "request_id"])
         rows["replay"] = None
         if rows["uses_nonce"].iloc[0]:
-            before = max(state.get[0] if state.exists else NEVER, int(rows["stored_until"].iloc[0]))
+            before = max(state.get[0] if state.exists else auth.NEVER, int(rows["stored_until"].iloc[0]))
             seconds = rows["received_us"].to_numpy() // 1_000_000 * 1_000_000
             rows["replay"], expires = auth.fold_uses(seconds, before, ttl_us)
             state.update((expires,))
@@ -59,7 +58,7 @@ def with_replays(requests: DataFrame, stored: DataFrame, ttl_seconds: int = auth
         .withColumn("received_us", F.unix_micros("received_at"))
         .withColumn("key", F.when(F.col("uses_nonce"), auth.nonce_key(F.col("scope"), F.col("nonce"))).otherwise(own))
         .join(known, "key", "left")
-        .na.fill(NEVER, ["stored_until"])
+        .na.fill(auth.NEVER, ["stored_until"])
     )
     fields = {f.name: f.dataType.simpleString() for f in requests.schema if f.name not in ("received_at", "uses_nonce")}
     fields |= {"received_us": "long", "replay": "boolean"}

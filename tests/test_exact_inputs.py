@@ -2,7 +2,9 @@
 
 import json
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +139,23 @@ def test_a_batch_of_copies_only_is_skipped(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert [r["bidirectional_packets"] for r in found] == [2]
+
+
+@pytest.mark.parametrize("span", [1_000, 3_600_000])
+def test_flows_of_a_busy_conversation(spark, monkeypatch, span):
+    """Made-up packets: one conversation in bursts of all lengths, cut at ranges of any size."""
+    monkeypatch.setattr(flows, "RANGE_MS", span)
+    gaps = np.random.default_rng(3).choice([0, 1, 400, 9_999, 10_000, 70_000], 6_000, p=[0.2, 0.2, 0.4, 0.15, 0.03, 0.02])
+    times = np.cumsum(gaps)
+    rows = [(i, int(t), "a" if i % 3 else "b", "b" if i % 3 else "a", i % 100) for i, t in enumerate(times)]
+    packets = spark.createDataFrame(rows + rows[::50], "packet_id long, t long, src_ip string, dst_ip string, size int").selectExpr(
+        "*", "timestamp_millis(t) AS ts", "1 AS src_port", "1 AS dst_port", "6 AS protocol"
+    )
+    expected, first, last = Counter(), None, None
+    for t in times.tolist():
+        if first is None or t - last >= flows.IDLE_MS or t - first >= flows.ACTIVE_MS:
+            first = t
+        expected[first] += 1
+        last = t
+    assert {r["first_seen_ms"]: r["bidirectional_packets"] for r in flows.assemble(packets).collect()} == expected
+    assert flows.flow_starts(times, flows.IDLE_MS, flows.ACTIVE_MS).size == len(expected)
