@@ -180,22 +180,42 @@ def _check_quotas(quotas: DataFrame) -> None:
         raise ValueError("a known attack label has a single row: " + ", ".join(r["label"] for r in singles))
 
 
+def quota_cuts(keys: DataFrame, quotas: DataFrame) -> DataFrame:
+    """For each label the ``quota``-th row by (hash, file_name, line_no), as ``cut``; no row for a quota of 0.
+
+    ``keys`` has label, hash, file_name and line_no.  Rows are counted by the
+    first 12 bits of their hash, then, where the quota ends, by the next 12, so
+    only about one row in 16 million is ever put in order.
+    """
+    for bits in (RANK_BUCKET_BITS, 2 * RANK_BUCKET_BITS):
+        keys = keys.withColumn("prefix", F.shiftright("hash", 64 - bits))
+        counts = keys.groupBy("label", "prefix").agg(F.count("*").alias("n"))
+        lower = Window.partitionBy("label").orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("before", F.coalesce(F.sum("n").over(lower), F.lit(0))).join(quotas, "label")
+        ends = counts.where("before < quota and quota <= before + n")
+        ends = materialize(ends.select("label", "prefix", (F.col("quota") - F.col("before")).alias("quota")), "quota-ends")
+        keys, quotas = keys.join(ends.select("label", "prefix"), ["label", "prefix"]), ends.select("label", "quota")
+    order = Window.partitionBy("label").orderBy("hash", "file_name", "line_no")
+    last = keys.withColumn("rank", F.row_number().over(order)).join(quotas, "label").where("rank = quota")
+    return last.select("label", F.struct("hash", "file_name", "line_no").alias("cut"))
+
+
 def with_split(clean: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
-    """Every cleaned row with ``split`` in one pass: rows ranked by seeded hash within
-    their label, the first ``quota`` of each label going to test.
+    """Every cleaned row with ``split``: of each label, the ``quota`` rows with the lowest seeded hashes go to test.
 
-    The rows feed three passes (label counts, the quota check, the ranking),
-    so they are written once to the shared checkpoint folder first.
+    The rows feed several passes, so they are written once to the shared
+    checkpoint folder.  All but the last read only their keys, and the last
+    compares each row with its label's cut, so no row with features is shuffled.
     """
     clean = materialize(clean, "split-input")
-    quotas = split_quotas(clean, fraction)
+    quotas = materialize(split_quotas(clean, fraction), "quotas")
     _check_quotas(quotas)
-    h = clean.withColumn("__h", seeded_hash("split", seed))
-    # one row per label kind: small enough for adaptive execution to broadcast
-    r = ranked(h, "__h", ["label"]).join(quotas.select("label", "quota"), "label")
-    return r.withColumn("split", F.when(F.col("rank") <= F.col("quota"), "test").otherwise("train")).drop(
-        "__h", "rank", "quota"
-    )
+    key = seeded_hash("split", seed).alias("hash")
+    cuts = quota_cuts(clean.select("label", key, "file_name", "line_no"), quotas.select("label", "quota"))
+    # written first, so that Spark sees how small it is: one row per label
+    judged = clean.join(materialize(cuts, "cuts"), "label", "left")
+    in_test = F.coalesce(F.struct(key, "file_name", "line_no") <= F.col("cut"), F.lit(False))
+    return judged.withColumn("split", F.when(in_test, "test").otherwise("train")).select(*clean.columns, "split")
 
 
 def benign_split(clean: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:

@@ -40,6 +40,16 @@ def test_partition_independent(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_the_lowest_hashes_of_each_label_are_tested_without_a_shuffle(spark, sf001):
+    tt = ds.train_test(_clean(spark, sf001))
+    assert "hashpartitioning" not in tt._jdf.queryExecution().executedPlan().toString()
+    rows = tt.select("label", ds.seeded_hash("split").alias("h"), "file_name", "line_no", "split").collect()
+    for label in {r["label"] for r in rows}:
+        own = sorted((r["h"], r["file_name"], r["line_no"], r["split"]) for r in rows if r["label"] == label)
+        tested = sum(r[3] == "test" for r in own)
+        assert [r[3] for r in own] == ["test"] * tested + ["train"] * (len(own) - tested)
+
+
 def test_shuffle_positions_are_a_permutation(spark, sf001):
     tt = ds.train_test(_clean(spark, sf001)).where(F.col("split") == "train")
     pos = ds.validation_roles(ds.shuffled_positions(tt.select("file_name", "line_no")))
