@@ -6,12 +6,13 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PROBES = (16, 8)
+PROBES = (16, 8, 4)
 TABLE_BITS = 18
 MATCHES = "array<struct<item_id:long,edits:int,end:long>>"
 
@@ -53,9 +54,11 @@ def edit_distance_within(pattern: bytes, text: bytes, most: int) -> tuple[int, i
 
 
 def _windows(data: np.ndarray, width: int) -> np.ndarray:
-    """A number for the ``width`` (8 or 16) bytes from each position on."""
+    """A number for the ``width`` (4, 8 or 16) bytes from each position on."""
     if len(data) < width:
         return np.zeros(0, np.uint64)
+    if width == 4:
+        return np.ndarray((len(data) - 3,), dtype="<u4", buffer=data, strides=(1,)).astype(np.uint64)
     eight = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
     return eight.copy() if width == 8 else eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + eight[8:] * np.uint64(0xD1B54A32D192ED03)
 
@@ -71,14 +74,24 @@ class _Probe:
 
 
 class ItemIndex:
-    """Exact search for the pieces of benchmark items."""
-
-    def __init__(self, items: list[tuple[int, bytes]], error_rate: float):
+    """Exact search for the pieces of benchmark items, and for whole items under ``min_bytes``."""
+
+    def __init__(self, items: list[tuple[int, bytes]], error_rate: float, min_bytes: int):
+        self.short = ahocorasick.Automaton()
+        for number, text in items:
+            if 0 < len(text) < min_bytes:
+                phrase = f" {text.decode()} "
+                self.short.add_word(phrase, [number, *self.short.get(phrase, [])])
+        if len(self.short):
+            self.short.make_automaton()
+        items = [(number, text) for number, text in items if len(text) >= max(min_bytes, 1)]
         self.items, self.error_rate = items, error_rate
         found: dict[int, dict[int, list[tuple[int, int]]]] = {w: {} for w in PROBES}
         for number, (_, text) in enumerate(items):
             spans = pieces(len(text), error_rate)
-            width = next(w for w in PROBES if min(b - a for a, b in spans) >= w)
+            width = next((w for w in PROBES if min(b - a for a, b in spans) >= w), None)
+            if width is None:
+                raise ValueError(f"error_rate {error_rate} leaves pieces of under {PROBES[-1]} bytes to search for")
             for start, _ in spans:
                 value = int(_windows(np.frombuffer(text[start : start + width], np.uint8), width)[0])
                 found[width].setdefault(value, []).append((number, start))
@@ -94,8 +107,19 @@ class ItemIndex:
     def _slots(values: np.ndarray) -> np.ndarray:
         return (values * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - TABLE_BITS)
 
+    def short_matches(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """The same as ``matches`` for short items, which must stand between spaces as they are."""
+        ends: dict[int, int] = {}
+        if len(self.short) and text:
+            padded = f" {text.decode()} "
+            for last, numbers in self.short.iter(padded):
+                for number in numbers:
+                    ends.setdefault(number, len(padded[1:last].encode()))
+        yield from ((number, 0, end) for number, end in sorted(ends.items()))
+
     def matches(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """Item identifier, edits and end position for each item found in a normalized text."""
+        yield from self.short_matches(text)
         data, seen, best = np.frombuffer(text, np.uint8), set(), {}
         for probe in self.probes:
             windows = _windows(data, probe.width)
@@ -133,8 +157,9 @@ def benchmark_matches(
     over the text and not more memory.  Each is an array of item_id, edits and
     end (byte where the best match ends in the normalized text).
 
-    Null or empty texts match nothing.  An item under ``min_bytes`` is too short
-    to tell copying from chance and is not searched for.
+    Null or empty texts match nothing, and repeated items are searched for once.  An
+    item under ``min_bytes`` is too short to tell an edited copy from chance; it is
+    found only as it is, between spaces or the ends of a text.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("item_id is not null and text is not null").distinct()
@@ -143,12 +168,12 @@ def benchmark_matches(
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         listed = sorted((r["item_id"], normalized(r["text"])) for r in rows)
-        columns.append(_search([(i, t) for i, t in listed if len(t) >= min_bytes], text, error_rate))
+        columns.append(_search(ItemIndex(listed, error_rate, min_bytes), text))
     return columns
 
 
-def _search(items: list[tuple[int, bytes]], text: str, error_rate: float) -> Column:
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(ItemIndex(items, error_rate))
+def _search(index: ItemIndex, text: str) -> Column:
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(index)
 
     @F.arrow_udf(MATCHES)
     def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -226,6 +226,26 @@ def test_edit_distance_equals_dynamic_programming():
         assert decontamination.edit_distance_within(pattern, text, 14)[0] == plain_distance(pattern, text)
 
 
+def test_short_benchmark_items_are_found_as_they_are(spark):
+    """Made-up questions: short ones count between word borders and without edits, at any error rate."""
+    texts = ["So: what  is\nPI? Nobody knows", "what is pi?", "what is pi?x", "what is pie?", "é 2 + 2 é", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is pi?"), (2, "2 + 2"), (3, "what is PI?"), (4, " ")], "item_id long, text string")
+    found = [tuple(r) for r in decontamination.find_benchmark_items(docs, benchmark, error_rate=0.12).collect()]
+    assert sorted(found) == [(0, 1, 0, 15), (0, 3, 0, 15), (1, 1, 0, 11), (1, 3, 0, 11), (4, 2, 0, 8)]
+
+
+def test_high_error_rates_find_more_or_say_so(spark):
+    item = "the quick brown fox jumps over the lazy dog while nobody is looking"
+    copy = "".join("#" if i % 10 == 5 else c for i, c in enumerate(item))  # made up: every tenth letter is wrong
+    docs = spark.createDataFrame([(1, f"before {copy} after")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert decontamination.find_benchmark_items(docs, benchmark, error_rate=0.12).count() == 1
+    assert decontamination.find_benchmark_items(docs, benchmark, error_rate=0.05).count() == 0
+    with pytest.raises(ValueError, match="error_rate"):
+        decontamination.find_benchmark_items(docs, benchmark, error_rate=0.4)
+
+
 def test_benchmark_items_are_found_despite_edits(spark, odd_docs, no_docs):
     item = "The quick brown fox jumps over the lazy dog while seven wizards boil toxic jelly in the yard"
     edited = item.replace("brown", "brovn").replace("seven", "sevens").upper().replace(" ", "\n ")
