@@ -24,11 +24,6 @@ def select_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.contract_text(_lines(spark, data_dir))
 
 
-def clean_labeled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned labelled rows: finite features, tidy labels, benign/attack subset."""
-    return ds.clean_rows(_lines(spark, data_dir))
-
-
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and tidied label of every labelled data line."""
     text = ds.contract_text(_lines(spark, data_dir), require_features=False)

@@ -78,3 +78,14 @@ def test_csv_round_trip_is_identity(spark, sf001):
     want = ds.clean_rows(lines)
     got = datasets_io.dataset_csv_io(spark, sf001)
     assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
+def test_cleaned_rows_are_written_as_two_sets(spark, sf001, tmp_path):
+    from netvigil.plans import datasets_io
+
+    found = datasets_io.clean_labeled_dataset(spark, sf001, str(tmp_path))
+    want = _clean(spark, sf001)
+    assert found.columns == want.columns
+    assert want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()
+    total = spark.read.parquet(str(tmp_path / "counts")).where("file_name is null").first()
+    assert total["benign_rows"] + total["attack_rows"] == want.count()
