@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -121,6 +122,7 @@ def clean_rows(lines: DataFrame, require_features: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- exact seeded ranks
 
 RANK_BUCKET_BITS = 12
+ROWS_PER_RANGE = 100_000
 
 
 def seeded_hash(salt: str, seed: int = SEED) -> Column:
@@ -128,21 +130,20 @@ def seeded_hash(salt: str, seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(salt), F.col("file_name"), F.col("line_no"))
 
 
-def ranked(df: DataFrame, hash_col: str, group: list[str] | None = None, out: str = "rank") -> DataFrame:
-    """Add a 1-based rank by ``(hash, file_name, line_no)``, within ``group`` if given.
+def ranked(df: DataFrame, hash_col: str, out: str = "rank", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add a 1-based rank by ``(hash, file_name, line_no)``.
 
-    No single-partition window: rows are bucketed by the hash's top bits, ranked
-    inside each bucket, and shifted by the row count of all lower buckets.  The
-    bucket count table is bounded by 2^12 rows per group.
+    The rows are cut by the first bits of their hash into ranges of about
+    ``rows_per_range`` rows, however many there are, ranked inside each range,
+    and shifted by the row count of all lower ranges.
     """
-    group = group or []
-    b = F.shiftright(F.col(hash_col), 64 - RANK_BUCKET_BITS).alias("__b")
-    with_b = df.withColumn("__b", b)
-    counts = with_b.groupBy(*group, "__b").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(*group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "__b", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
-    local = Window.partitionBy(*group, "__b").orderBy(hash_col, "file_name", "line_no")
-    joined = with_b.join(offsets, [*group, "__b"])
+    bits = max(1, math.ceil(math.log2(max(df.count(), 1) / rows_per_range + 1)))
+    with_b = df.withColumn("__b", F.shiftright(F.col(hash_col), 64 - bits))
+    counts = with_b.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    lower = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__b", F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__off"))
+    local = Window.partitionBy("__b").orderBy(hash_col, "file_name", "line_no")
+    joined = with_b.join(offsets, "__b")
     return joined.withColumn(out, (F.col("__off") + F.row_number().over(local)).cast("long")).drop("__b", "__off")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,31 @@ def incidents(events: DataFrame, quiet_minutes: int = 30) -> DataFrame:
     )
 
 
+def incident_packets(events: DataFrame, packets: DataFrame, flow_seconds: int = 300, slot_seconds: int = 3600) -> DataFrame:
+    """Packets that the source of an incident sent or received from its start until ``flow_seconds`` after its end.
+
+    An event's time is the start of its flow, so the last flow's packets come after
+    it.  Incidents and packets meet by address and time slot; a busy address is
+    spread over its slots.  Copies of a packet count once.
+    """
+    slot = lambda micros: F.floor(micros / F.lit(slot_seconds * 1_000_000))
+    until = F.unix_micros("ended_at") + F.lit(flow_seconds * 1_000_000)
+    spans = incidents(events).select(F.col("src_ip").alias("incident_ip"), "started_at", until.alias("until"))
+    spans = spans.withColumn("slot", F.explode(F.sequence(slot(F.unix_micros("started_at")), slot(F.col("until")))))
+    side = lambda own, peer, sent: F.struct(F.col(own).alias("incident_ip"), F.col(peer).alias("peer_ip"), F.lit(sent).alias("sent"))
+    ends = packets.select("packet_id", "ts", "size", F.inline(F.array(side("src_ip", "dst_ip", True), side("dst_ip", "src_ip", False))))
+    ends = ends.where("sent or incident_ip <> peer_ip").withColumn("slot", slot(F.unix_micros("ts")))
+    within = ends.join(spans, ["incident_ip", "slot"]).where((F.col("ts") >= F.col("started_at")) & (F.unix_micros("ts") <= F.col("until")))
+    columns = ["incident_ip", "started_at", "packet_id", "ts", "sent", "peer_ip", "size"]
+    return within.select(columns).dropDuplicates(["incident_ip", "packet_id"])
+
+
+def saved_values(names: list[str]) -> list[Column]:
+    """The features of a stored event: only a finite JSON number under the exact name counts, all else is 0.0."""
+    saved = F.from_json("features_json", T.StructType([T.StructField(n, T.DoubleType()) for n in names]))
+    return [finite_or_zero(saved[n]) for n in names]
+
+
 def drift(events: DataFrame, scaler: DataFrame) -> DataFrame:
     """Mean, spread and share of zeros of every feature per UTC day and sensor, against the scaler's figures.
 

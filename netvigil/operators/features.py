@@ -106,8 +106,8 @@ def vector_is_finite(vec: Column) -> Column:
 # ---------------------------------------------------------------- exported flow summaries
 
 
-def map_flow_summary(df: DataFrame, first_seen_col: str = "bidirectional_first_seen_ms") -> list[Column]:
-    """Metadata and the 34 features of a flow-meter summary: ten computed, 24 zero.
+def live_features() -> dict[str, Column]:
+    """The ten features that a live sensor computes from a flow-meter summary.
 
     A zero-length flow divides by 1e-9 s, as the sensor does.
     """
@@ -117,7 +117,7 @@ def map_flow_summary(df: DataFrame, first_seen_col: str = "bidirectional_first_s
     def n(c: str) -> Column:
         return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 
-    computed = {
+    return {
         "packet_length_std": n("bidirectional_stddev_ps"),
         "total_length_of_bwd_packets": n("dst2src_bytes"),
         "subflow_bwd_bytes": n("dst2src_bytes"),
@@ -129,6 +129,11 @@ def map_flow_summary(df: DataFrame, first_seen_col: str = "bidirectional_first_s
         "flow_bytes_per_s": n("bidirectional_bytes") / secs,
         "flow_packets_per_s": n("bidirectional_packets") / secs,
     }
+
+
+def map_flow_summary(df: DataFrame, first_seen_col: str = "bidirectional_first_seen_ms") -> list[Column]:
+    """Metadata and the 34 features of a flow-meter summary: ten computed, 24 zero."""
+    computed = live_features()
     feats = [computed.get(c, F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS]
     proto = F.col("protocol")
     meta = [

@@ -90,15 +90,18 @@ class Mlp:
     weights: tuple[np.ndarray, ...]  # (in, out) matrices
     biases: tuple[np.ndarray, ...]
 
-    def score(self, z: np.ndarray) -> np.ndarray:
+    def log_odds(self, z: np.ndarray) -> np.ndarray:
+        """The output before the sigmoid."""
         h = z
         last = len(self.weights) - 1
         for i, (w, b) in enumerate(zip(self.weights, self.biases)):
             h = h @ w + b
             if i < last:
                 np.maximum(h, 0.0, out=h)
-        out = np.clip(h[:, 0], -700.0, 700.0)
-        return 1.0 / (1.0 + np.exp(-out))
+        return h[:, 0]
+
+    def score(self, z: np.ndarray) -> np.ndarray:
+        return 1.0 / (1.0 + np.exp(-np.clip(self.log_odds(z), -700.0, 700.0)))
 
     def rows(self) -> list[tuple[int, int, list[float], float]]:
         out = []
@@ -151,5 +154,23 @@ def mlp_score_column(model: Mlp, scaler: Scaler, vector: Column) -> Column:
     return F.arrow_udf(score, T.DoubleType())(vector)
 
 
+def log_odds_column(model: Mlp, scaler: Scaler, vector: Column) -> Column:
+    """The classifier's output before the sigmoid, then the same with each feature in turn at its training mean."""
+    mean, scale = np.array(scaler.mean, dtype=np.float64), np.array(scaler.safe_scale(), dtype=np.float64)
+    width = len(FEATURES)
+
+    def explain(vectors: pa.Array) -> pa.Array:
+        z = (_vector_batch(vectors, width) - mean) / scale
+        out = np.repeat(model.log_odds(z)[:, None], width + 1, axis=1)
+        for i in range(width):
+            moved = np.flatnonzero(z[:, i])  # at the mean already: nothing changes
+            without = z[moved]
+            without[:, i] = 0.0
+            out[moved, i + 1] = model.log_odds(without)
+        return pa.ListArray.from_arrays(np.arange(len(z) + 1, dtype=np.int32) * (width + 1), out.ravel())
+
+    return F.arrow_udf(explain, T.ArrayType(T.DoubleType()))(vector)
+
+
 def double_vector(cols: tuple[str, ...] = FEATURE_COLUMNS) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])

@@ -1,10 +1,12 @@
 """Data-parallel training of the 34-100-50-1 classifier.
 
-Each epoch broadcasts the current parameters (inside the task closure), runs
-one pass of mini-batch Adam over every partition's rows on the executors, and
-averages the returned parameters weighted by row count (federated averaging,
-McMahan et al., AISTATS 2017).  Only parameters and per-partition loss sums
-reach the driver; rows stay on the executors, cached between epochs.
+Rows are dealt to shards of a fixed size.  Each epoch sends the current
+parameters with the tasks, runs one pass of mini-batch Adam over every shard on
+the executors, and averages the parameters weighted by row count (federated
+averaging, McMahan et al., AISTATS 2017).  Shards and the order of all sums
+follow from the rows alone, so the weights do not depend on the cluster.  A task
+holds one mini-batch at a time, and the driver receives at most ``FAN_IN`` rows
+an epoch.
 """
 
 from __future__ import annotations
@@ -17,11 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netvigil.operators.models import LAYER_SIZES, Mlp
+from netvigil.sources.tables import materialize
 
 LEARNING_RATE = 0.001
 BATCH_SIZE = 256
 EPOCHS = 100
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-7
+ROWS_PER_SHARD = 16_384
+# Results of shards that are added up at once.
+FAN_IN = 64
 
 
 def glorot_init(seed: int = 42) -> list[np.ndarray]:
@@ -67,31 +73,56 @@ def _gradients(params, x, y):
     return [g_w1, g_b1, g_w2, g_b2, g_w3, g_b3], p
 
 
-def local_epoch(params, x, y, lr=LEARNING_RATE, batch=BATCH_SIZE):
-    """One epoch of mini-batch Adam over rows in the given order; returns new params and loss sum."""
-    params = [p.copy() for p in params]
-    m1 = [np.zeros_like(p) for p in params]
-    m2 = [np.zeros_like(p) for p in params]
-    loss_sum = 0.0
-    correct = 0
-    t = 0
-    for start in range(0, len(y), batch):
-        xb, yb = x[start : start + batch], y[start : start + batch]
-        grads, p = _gradients(params, xb, yb)
-        loss_sum += float(bce(p, yb).sum())
-        correct += int(((p >= 0.5) == (yb == 1)).sum())
-        t += 1
-        for i, g in enumerate(grads):
-            m1[i] = BETA1 * m1[i] + (1 - BETA1) * g
-            m2[i] = BETA2 * m2[i] + (1 - BETA2) * g * g
-            mh = m1[i] / (1 - BETA1**t)
-            vh = m2[i] / (1 - BETA2**t)
-            params[i] -= lr * mh / (np.sqrt(vh) + EPSILON)
-    return params, loss_sum, correct
-
-
-def _flatten(params) -> np.ndarray:
-    return np.concatenate([p.ravel() for p in params])
+SUMS = ("n_fit", "loss_fit", "correct_fit", "n_val", "loss_val", "correct_val")
+SHARD_RESULT = pa.schema(
+    [("shard", pa.int64()), *[(name, pa.float64() if name.startswith("loss") else pa.int64()) for name in SUMS], ("params", pa.binary())]
+)
+SHARD_RESULT_SQL = "shard long, n_fit long, loss_fit double, correct_fit long, n_val long, loss_val double, correct_val long, params binary"
+
+
+class ShardFit:
+    """One epoch over the rows of a shard, fed piece by piece; less than a mini-batch waits for the next piece."""
+
+    def __init__(self, shard: int, start: list[np.ndarray]):
+        self.shard, self.start = shard, start
+        self.params = [p.copy() for p in start]
+        self.first = [np.zeros_like(p) for p in start]
+        self.second = [np.zeros_like(p) for p in start]
+        self.steps = 0
+        self.x, self.y = np.empty((0, start[0].shape[0])), np.empty(0)
+        self.sums = dict.fromkeys(SUMS, 0)
+
+    def _count(self, kind: str, p: np.ndarray, y: np.ndarray) -> None:
+        self.sums[f"n_{kind}"] += len(y)
+        self.sums[f"loss_{kind}"] += float(bce(p, y).sum())
+        self.sums[f"correct_{kind}"] += int(((p >= 0.5) == (y == 1)).sum())
+
+    def _step(self, x: np.ndarray, y: np.ndarray) -> None:
+        grads, p = _gradients(self.params, x, y)
+        self._count("fit", p, y)
+        self.steps += 1
+        for param, g, m, v in zip(self.params, grads, self.first, self.second):
+            m += (1 - BETA1) * (g - m)
+            v += (1 - BETA2) * (g * g - v)
+            param -= LEARNING_RATE * m / (1 - BETA1**self.steps) / (np.sqrt(v / (1 - BETA2**self.steps)) + EPSILON)
+
+    def add(self, x: np.ndarray, y: np.ndarray, fit: np.ndarray) -> None:
+        """Fit the rows marked ``fit``; score the others with the parameters the epoch started from."""
+        if not fit.all():
+            self._count("val", _forward(self.start, x[~fit])[-1], y[~fit])
+        x, y = np.concatenate([self.x, x[fit]]), np.concatenate([self.y, y[fit]])
+        full = len(y) - len(y) % BATCH_SIZE
+        for i in range(0, full, BATCH_SIZE):
+            self._step(x[i : i + BATCH_SIZE], y[i : i + BATCH_SIZE])
+        self.x, self.y = x[full:], y[full:]
+
+    def result(self) -> pa.RecordBatch:
+        """Sums over the shard; parameters are multiplied by its number of fitted rows."""
+        if len(self.y):
+            self._step(self.x, self.y)
+        weighted = np.concatenate([p.ravel() for p in self.params]) * self.sums["n_fit"]
+        row = {"shard": self.shard, **self.sums, "params": weighted.tobytes()}
+        return pa.RecordBatch.from_pylist([row], SHARD_RESULT)
 
 
 def _unflatten(flat: np.ndarray, like) -> list[np.ndarray]:
@@ -102,80 +133,82 @@ def _unflatten(flat: np.ndarray, like) -> list[np.ndarray]:
     return out
 
 
-_EPOCH_SCHEMA = "n_fit long, loss_fit double, correct_fit long, n_val long, loss_val double, correct_val long, params binary"
+def _epoch(params: list[np.ndarray]):
+    """A pass over partitions of whole shards, each in order of position."""
 
-
-def _epoch_task(params, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        xs, ys, roles = [], [], []
+        current = None
         for b in batches:
-            if b.num_rows == 0:
+            if not b.num_rows:
                 continue
-            xs.append(b.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, width))
-            ys.append(b.column("y").to_numpy(zero_copy_only=False).astype(np.float64))
-            roles.append(b.column("fit").to_numpy(zero_copy_only=False).astype(bool))
-        if not xs:
-            return
-        x, y, fit = np.concatenate(xs), np.concatenate(ys), np.concatenate(roles)
-        xv, yv = x[~fit], y[~fit]
-        loss_v, correct_v = 0.0, 0
-        if len(yv):
-            pv = _forward(params, xv)[-1]
-            loss_v = float(bce(pv, yv).sum())
-            correct_v = int(((pv >= 0.5) == (yv == 1)).sum())
-        new, loss_f, correct_f = local_epoch(params, x[fit], y[fit])
-        yield pa.RecordBatch.from_pydict(
-            {
-                "n_fit": [int(fit.sum())],
-                "loss_fit": [loss_f],
-                "correct_fit": [correct_f],
-                "n_val": [int(len(yv))],
-                "loss_val": [loss_v],
-                "correct_val": [correct_v],
-                "params": [_flatten(new).astype(np.float64).tobytes()],
-            }
-        )
+            shards = b.column("shard").to_numpy()
+            x = b.column("x").flatten().to_numpy(zero_copy_only=False).reshape(len(shards), -1)
+            y = b.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
+            fit = b.column("fit").to_numpy(zero_copy_only=False).astype(bool)
+            edges = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+            for i, j in zip(edges[:-1], edges[1:]):
+                if current is None or current.shard != shards[i]:
+                    if current is not None:
+                        yield current.result()
+                    current = ShardFit(int(shards[i]), params)
+                current.add(x[i:j], y[i:j], fit[i:j])
+        if current is not None:
+            yield current.result()
 
     return run
 
 
-def train(rows: DataFrame, epochs: int = EPOCHS, partitions: int | None = None, seed: int = 42):
-    """Train on ``rows`` (``x array<double>`` standardized, ``y int``, ``fit boolean``, ``position long``).
+def _added(results: list[dict]) -> dict:
+    """The sums of several results, always added in order of shard."""
+    results = sorted(results, key=lambda r: r["shard"])
+    total = {name: sum(r[name] for r in results) for name in SUMS}
+    return {**total, "params": sum(np.frombuffer(r["params"], dtype=np.float64) for r in results)}
+
+
+def _add_group(table: pa.Table) -> pa.Table:
+    rows = table.select(SHARD_RESULT.names).to_pylist()
+    total = _added(rows)
+    return pa.Table.from_pylist([{**total, "shard": rows[0]["shard"] // FAN_IN, "params": total["params"].tobytes()}], SHARD_RESULT)
+
+
+def train(rows: DataFrame, epochs: int = EPOCHS, seed: int = 42, rows_per_shard: int = ROWS_PER_SHARD):
+    """Train on ``rows`` (``x array<double>`` standardized, ``y int``, ``fit boolean``, ``position long`` from 1 without gaps).
 
     Rows with ``fit`` false are validation rows: scored every epoch, never fitted.
     Returns ``(model, history)`` where history holds per-epoch loss and accuracy.
     """
-    n = rows.count()
-    parts = partitions or max(1, min(rows.sparkSession.sparkContext.defaultParallelism, (n + 4095) // 4096))
-    # fixed membership by position hash, rows in shuffled order inside each partition
+    # written once: after a lost executor only its shards are read and sorted again
+    rows = materialize(rows.select("x", "y", "fit", "position"), "training-rows")
+    shards = max(1, -(-rows.count() // rows_per_shard))
+    partitions = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     data = (
-        rows.repartition(parts, F.xxhash64(F.lit(seed), F.col("position")))
-        .sortWithinPartitions("position")
-        .select("x", "y", "fit")
+        rows.withColumn("shard", F.col("position") % shards)
+        .repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
+        .sortWithinPartitions("shard", "position")
+        .select("shard", "x", "y", "fit")
         .persist()
     )
-    data.count()
     params = glorot_init(seed)
-    width = LAYER_SIZES[0]
     history = []
     for epoch in range(1, epochs + 1):
-        out = data.mapInArrow(_epoch_task(params, width), _EPOCH_SCHEMA).collect()
-        n_fit = sum(r["n_fit"] for r in out)
-        if n_fit == 0:
+        results, groups = data.mapInArrow(_epoch(params), SHARD_RESULT_SQL), shards
+        while groups > FAN_IN:
+            results = results.groupBy(F.floor(F.col("shard") / FAN_IN).alias("node")).applyInArrow(_add_group, SHARD_RESULT_SQL)
+            groups = -(-groups // FAN_IN)
+        total = _added([r.asDict() for r in results.collect()])
+        if not total["n_fit"]:
             raise ValueError("no training rows")
-        flat = sum(np.frombuffer(r["params"], dtype=np.float64) * r["n_fit"] for r in out) / n_fit
-        # validation is scored with the parameters the epoch started from
-        n_val = sum(r["n_val"] for r in out)
+        share = lambda name, kind: total[f"{name}_{kind}"] / total[f"n_{kind}"] if total[f"n_{kind}"] else None
         history.append(
             {
                 "epoch": epoch,
-                "loss": sum(r["loss_fit"] for r in out) / n_fit,
-                "accuracy": sum(r["correct_fit"] for r in out) / n_fit,
-                "val_loss": (sum(r["loss_val"] for r in out) / n_val) if n_val else None,
-                "val_accuracy": (sum(r["correct_val"] for r in out) / n_val) if n_val else None,
+                "loss": share("loss", "fit"),
+                "accuracy": share("correct", "fit"),
+                "val_loss": share("loss", "val"),
+                "val_accuracy": share("correct", "val"),
             }
         )
-        params = _unflatten(flat, params)
+        params = _unflatten(total["params"] / total["n_fit"], params)
     data.unpersist()
     model = Mlp(tuple(params[0::2]), tuple(params[1::2]))
     return model, history

@@ -17,7 +17,7 @@ from netvigil.operators.models import (
     scaler_from_table,
     standardized_columns,
 )
-from netvigil.sources.tables import read_table
+from netvigil.sources.tables import materialize, read_table, work_dir
 
 
 def _models(spark: SparkSession, data_dir: str):
@@ -84,21 +84,20 @@ def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model, scaler = _models(spark, data_dir)
-    test = ds.train_test(_clean(spark, data_dir)).where(F.col("split") == "test")
+    clean = ds.clean_rows(read_table(spark, data_dir, "labeled_csv_lines"), require_features=True)
+    test = ds.train_test(clean).where(F.col("split") == "test")
     return predictions(test, model, scaler)
 
 
-def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One metrics document for the test split: confusion, rates, exact AUC, per-label accuracy."""
-    return mx.metrics_document(test_predictions(spark, data_dir))
+def evaluate_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One metrics document for the test split: confusion counts, rates, exact ROC area and per-label accuracy.
 
-
-def write_evaluation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Evaluate the test split and write the metrics JSON, ROC curve and histograms under ``out_dir``."""
-    pred = test_predictions(spark, data_dir).persist()
-    doc = mx.metrics_document(pred)
-    doc.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "metrics"))
+    The document (JSON), the ROC curve and the score histograms of both classes go to ``out_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "evaluation")
+    pred = materialize(test_predictions(spark, data_dir), "test-predictions")
+    document = mx.metrics_document(pred)
+    document.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "metrics"))
     mx.roc_curve(pred).write.mode("overwrite").parquet(os.path.join(out_dir, "roc_curve"))
     mx.score_histogram(pred).write.mode("overwrite").parquet(os.path.join(out_dir, "score_histogram"))
-    pred.unpersist()
-    return spark.read.json(os.path.join(out_dir, "metrics"))
+    return spark.read.schema(document.schema).json(os.path.join(out_dir, "metrics"))

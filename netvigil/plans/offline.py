@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netvigil.functions.contract import FEATURE_COLUMNS
 from netvigil.operators import datasets as ds
 from netvigil.sources.tables import read_table
 
@@ -57,15 +56,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.attack_split(ds.clean_rows(_lines(spark, data_dir))).select("file_name", "line_no", "label", "split")
 
 
-def build_train_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned row with ``y`` and its ``split``."""
-    tt = ds.train_test(ds.clean_rows(_lines(spark, data_dir), require_features=True))
-    return tt.select("file_name", "line_no", *FEATURE_COLUMNS, "label", "y", "split")
-
-
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with a seeded position 1..n."""
-    train = build_train_test_sets(spark, data_dir).where(F.col("split") == "train")
+    train = ds.train_test(ds.clean_rows(_lines(spark, data_dir), require_features=True)).where(F.col("split") == "train")
     return ds.shuffled_positions(train.select("file_name", "line_no")).select("file_name", "line_no", "position")
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from netvigil.functions.contract import FEATURE_COLUMNS, FEATURES
 from netvigil.functions.numbers import finite_number_columns
 from netvigil.operators import events as ev
-from netvigil.operators.models import mlp_from_table, mlp_score_column, scaler_from_table
+from netvigil.operators.attacks import nearest_attacks
+from netvigil.operators.datasets import clean_rows
+from netvigil.operators.features import feature_vector, vector_is_finite
+from netvigil.operators.models import log_odds_column, mlp_from_table, mlp_score_column, scaler_from_table, standardized_columns
 from netvigil.operators.scoring import ensemble_flags
 from netvigil.sources.tables import read_table
 
@@ -70,6 +73,38 @@ def rescore_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", "new_score", "new_anom", "new_is_anomaly", (F.col("new_is_anomaly") != F.col("is_anomaly")).alias("changed"))
 
 
+def incident_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured packets behind every incident, for an analyst to inspect."""
+    return ev.incident_packets(_events(spark, data_dir), read_table(spark, data_dir, "packets"))
+
+
+def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature contributes to the classifier's alarms: its log odds with and without the feature.
+
+    Without a feature means with its training mean.  It is decisive if there would be
+    no alarm then.  Events whose vector is not finite in single precision are left out.
+    """
+    model = mlp_from_table(read_table(spark, data_dir, "mlp_weights"))
+    scaler = scaler_from_table(read_table(spark, data_dir, "scaler_params"))
+    rows = stored_feature_rows(_events(spark, data_dir).where("mlp_anom"), ["id"]).select("id", feature_vector().alias("x"))
+    x = F.col("x").cast("array<double>")
+    odds = rows.where(vector_is_finite(F.col("x"))).select("id", x.alias("x"), log_odds_column(model, scaler, x).alias("odds"))
+    entries = F.arrays_zip(F.array(*[F.lit(f) for f in FEATURES]).alias("feature"), F.col("x").alias("value"), F.slice("odds", 2, len(FEATURES)).alias("log_odds_without"))
+    found = odds.select(F.col("id").alias("event_id"), F.col("odds")[0].alias("log_odds"), F.inline(entries))
+    decisive = (F.col("log_odds") >= 0) & (F.col("log_odds_without") < 0)
+    return found.select("event_id", "feature", "value", "log_odds", "log_odds_without", decisive.alias("decisive"))
+
+
+def name_attack_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely attack kind of every stored anomaly: the label of the most similar labelled attack flow."""
+    scaler = scaler_from_table(read_table(spark, data_dir, "scaler_params"))
+    vector = F.array(*standardized_columns(scaler)).alias("x")
+    saved = [value.alias(c) for c, value in zip(FEATURE_COLUMNS, ev.saved_values(list(FEATURES)))]
+    anomalies = _events(spark, data_dir).where("is_anomaly").select(F.col("id").alias("event_id"), *saved).select("event_id", vector)
+    known = clean_rows(read_table(spark, data_dir, "labeled_csv_lines")).where("subset = 'attack' and label <> 'nan'")
+    return nearest_attacks(anomalies, known.select("label", vector))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 RECENT_EVENTS_SQL = """
 SELECT * FROM flow_events ORDER BY event_time DESC, id DESC LIMIT 100
@@ -120,3 +155,11 @@ SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, sensor_name, feature, count
        stddev_pop(value) / any_value(if(scale = 0, 1, scale)) AS spread
 FROM valued GROUP BY ALL
 """
+
+INCIDENT_PACKETS_SQL = f"""
+WITH incidents AS ({ANOMALY_INCIDENTS_SQL})
+SELECT DISTINCT i.src_ip AS incident_ip, i.started_at, p.packet_id, p.ts, p.src_ip = i.src_ip AS sent,
+       CASE WHEN p.src_ip = i.src_ip THEN p.dst_ip ELSE p.src_ip END AS peer_ip, p.size
+FROM incidents i JOIN packets p ON i.src_ip IN (p.src_ip, p.dst_ip)
+ AND p.ts BETWEEN i.started_at AND i.ended_at + INTERVAL 300 SECOND
+"""

@@ -89,3 +89,24 @@ def test_cleaned_rows_are_written_as_two_sets(spark, sf001, tmp_path):
     assert want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()
     total = spark.read.parquet(str(tmp_path / "counts")).where("file_name is null").first()
     assert total["benign_rows"] + total["attack_rows"] == want.count()
+
+
+def test_train_and_test_sets_hold_every_row_once(spark, sf001, tmp_path):
+    from netvigil.plans import datasets_io
+
+    found = datasets_io.build_train_test_sets(spark, sf001, str(tmp_path))
+    want = ds.train_test(_clean(spark, sf001)).select(found.columns)
+    assert want.exceptAll(found).isEmpty() and found.exceptAll(want).isEmpty()
+
+
+def test_evaluation_is_returned_and_written(spark, sf001, tmp_path):
+    from netvigil.plans import evaluation
+
+    found = evaluation.evaluate_detector(spark, sf001, str(tmp_path)).first()
+    pred = evaluation.test_predictions(spark, sf001).collect()
+    assert found.tp == sum(r.y == 1 and r.score >= 0.5 for r in pred) and found.tn + found.fp == sum(r.y == 0 for r in pred)
+    wins = [(a.score > b.score) + (a.score == b.score) / 2 for a in pred if a.y for b in pred if not b.y]
+    assert abs(found.roc_auc - sum(wins) / len(wins)) < 1e-9
+    assert sum(v.total_samples for v in found.per_label.values()) == len(pred)
+    assert spark.read.parquet(str(tmp_path / "score_histogram")).agg(F.sum("count")).first()[0] == len(pred)
+    assert not spark.read.parquet(str(tmp_path / "roc_curve")).isEmpty()
