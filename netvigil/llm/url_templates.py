@@ -79,7 +79,7 @@ def named_segments(nodes: DataFrame, rare: float, least: int) -> DataFrame:
 
 
 def path_templates(
-    addresses: DataFrame, smoothing: float = 2.0, reject_at: float = 0.5, rare: float = 0.01, least: int = 5
+    addresses: DataFrame, smoothing: float = 2.0, reject_at: float = 0.8, rare: float = 0.01, least: int = 5
 ) -> DataFrame:
     """Build the template tree of every host and judge its templates.
 
@@ -94,18 +94,26 @@ def path_templates(
     * its pages go on, and are blocked, in the same proportions as those of the
       other segments (a chi-square test).
 
-    An only segment keeps its name.  A template is rejected when the smoothed
-    share of its pages that are labelled ``block`` exceeds ``reject_at``; pages
-    without a label count as pages, so a template needs evidence on most of them.
+    An only segment keeps its name, and so does a section: a first segment that at
+    least ``least`` hosts and a share ``rare`` of all hosts have, such as a language.
+    A template is rejected when the smoothed share of its labelled pages that are
+    labelled ``block`` exceeds ``reject_at``.  By default that takes four such pages
+    if no other is labelled; a template without labelled pages is never rejected.
 
     Figures of a node are summed in parts and joined back in parts, so no task
     holds a whole host.  Returns host, address, template and rejected.
     """
     tree = addresses.groupBy("host", "address").agg(
-        F.count("*").alias("pages"), F.count(F.when(F.col("label") == BLOCK, 1)).alias("blocked")
+        F.count("*").alias("pages"), F.count("label").alias("labelled"), F.count(F.when(F.col("label") == BLOCK, 1)).alias("blocked")
     )
-    tree = materialize(tree.withColumns({"run": run_of("address"), "template": F.lit(""), "complete": F.col("address") == ""}), "addresses")
-    complete, depth = tree.where("complete"), 0
+    first = F.coalesce(F.get(F.split("address", "/"), F.lit(1)), F.lit(""))
+    tree = tree.withColumns({"run": run_of("address"), "template": F.lit(""), "complete": F.col("address") == "", "first": first})
+    tree = materialize(tree, "addresses")
+    hosts = tree.select("host", "first").distinct()
+    common = F.col("hosts") >= max(least, rare * hosts.select("host").distinct().count())
+    sections = hosts.groupBy("first").agg(F.count("*").alias("hosts")).select("first", common.alias("section")).where("section")
+    tree = materialize(to_members(tree, sections, ["first"]).drop("first"), "sections")
+    complete, depth = tree.where("complete").drop("section"), 0
     while not (growing := tree.where("not complete")).isEmpty():
         depth += 1
         segments = F.split("address", "/")
@@ -113,16 +121,17 @@ def path_templates(
         nodes = growing.withColumns({"segment": F.get(segments, F.lit(depth)), "after": F.coalesce(F.get(segments, F.lit(depth + 1)), F.lit("/"))})
         alone = growing.groupBy("host", "template").agg((F.count("*") == 1).alias("alone"))
         figures = alone.join(named_segments(nodes, rare, least), ["host", "template"], "left")
-        name = F.when(F.array_contains("names", F.col("segment")), F.col("segment")).otherwise(F.lit("*"))
+        named = F.array_contains("names", F.col("segment")) | (F.col("section") if depth == 1 else F.lit(False))
+        name = F.when(named, F.col("segment")).otherwise(F.lit("*"))
         # below a node with a single address every segment is an only one
         rest = F.when(F.col("alone"), F.array_join(F.slice(segments, depth + 1, F.size(segments)), "/")).otherwise(name)
         tree = to_members(nodes, figures, ["host", "template"]).select(
-            "host", "address", "pages", "blocked", "run", F.concat_ws("/", "template", rest).alias("template"),
+            "host", "address", "pages", "labelled", "blocked", "run", F.concat_ws("/", "template", rest).alias("template"),
             (F.col("alone") | (F.col("after") == "/")).alias("complete"),
         )
         tree = materialize(tree, "templates")
         complete = complete.unionByName(tree.where("complete"))
-    purity = (F.sum("blocked") + smoothing / 2) / (F.sum("pages") + smoothing)
+    purity = (F.sum("blocked") + smoothing / 2) / (F.sum("labelled") + smoothing)
     judged = complete.groupBy("host", "template").agg((purity > reject_at).alias("rejected"))
     return to_members(complete, judged, ["host", "template"]).select("host", "address", "template", "rejected")
 

@@ -79,6 +79,18 @@ def in_letters(number):
     return "".join("ghijklmnop"[int(c)] for c in str(number))
 
 
+def test_labelled_pages_decide_for_the_others(spark):
+    """Made-up hosts: a third of the /shop/ pages are labelled, and small hosts have a section without labels."""
+    urls = [f"http://large.org/shop/{'old' if i % 3 == 0 else 'new'}-{i}" for i in range(100)]
+    urls += [f"http://small{h}.org/{section}/{i}" for h in range(8) for section in ("fr", "es", "de") for i in range(4)]
+    rows = [(url.split("/")[2], "/" + url.split("/", 3)[3], url) for url in urls]
+    blocked = lambda path: path.startswith("/shop/old") or path[:4] in ("/fr/", "/es/")
+    pages = spark.createDataFrame([(h, p, "block" if blocked(p) else None) for h, p, _ in rows], "host string, address string, label string")
+    found = url_templates.path_templates(pages).collect()
+    assert len(found) == len(urls)
+    assert {r["address"] for r in found if not r["rejected"]} == {p for _, p, _ in rows if p.startswith("/de/")}
+
+
 def test_templates_generalise_words_at_every_depth(spark):
     """Made-up shop and news pages with a word of their own at the second or third segment."""
     paths = [f"/{kind}/{in_letters(i)}{end}" for i in range(40) for kind in ("shop", "news", "en/shop", "en/news") for end in ("", "/photos")]
