@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000
+MARKS = 1 << 25
+MARK_PARTS = 64
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -101,3 +103,31 @@ def map_groups(
             yield from function(group)
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
+
+
+def membership(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a value may be in the one column of ``ids``: it passes a few others, but misses none.
+
+    Use it to leave most rows where they are before a join with ``ids``.  The ids
+    are marked in a bit set of fixed size, which is all that the driver receives.
+    """
+    size = MARKS // MARK_PARTS
+    place = lambda value: F.pmod(F.xxhash64(value), F.lit(MARKS))
+
+    def mark(part: pa.Table) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(size, dtype=bool)
+        for chunk in part["place"].chunks:
+            bits[chunk.to_numpy() % size] = True
+        yield pa.RecordBatch.from_arrays([part["part"].chunk(0)[:1], pa.array([np.packbits(bits).tobytes()], pa.binary())], ["part", "bits"])
+
+    places = ids.select(place(F.col(ids.columns[0])).alias("place")).distinct()
+    marked = np.zeros((MARK_PARTS, size // 8), dtype=np.uint8)
+    for row in map_groups(places.withColumn("part", F.expr(f"int(place div {size})")), "part", mark, "part int, bits binary").collect():
+        marked[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(marked.ravel())
+
+    def test(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return lambda value: F.arrow_udf(test, "boolean")(place(value))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netvigil.llm.components import connected_components
-from netvigil.llm.frames import block_count, block_of, map_groups, to_members
+from netvigil.llm.frames import block_count, block_of, map_groups, membership, to_members
 from netvigil.llm.text_arrays import mix, shingles, slices, text_buffers
 from netvigil.sources.tables import materialize
 
@@ -21,6 +21,9 @@ SPARSE = 16
 SLOTS = 1 << 22
 COMMON = 60
 ENTRY = np.dtype([("signature", "<u8"), ("node", "<u8")])
+# An entry on its way to another task: the upper 48 bits of the signature are enough, since
+# links only name candidates, and sets that share them by chance are compared and found different.
+SENT_ENTRY = np.dtype([("signature", "<u2", 3), ("node", "<u4")])
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -82,12 +85,31 @@ class SizeClasses:
 
 
 def _stars(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One entry for each signature, and links from its node to the others that have the signature."""
-    entries = np.sort(entries, order=["signature", "node"])
-    first = np.concatenate(([True], entries["signature"][1:] != entries["signature"][:-1]))
-    leaders = entries["node"][first][np.cumsum(first) - 1]
-    links = np.column_stack([leaders, entries["node"]])[leaders != entries["node"]]
-    return entries[first], np.unique(links, axis=0) if len(links) else links
+    """One entry for each signature, and links from its node to the others that have the signature.
+
+    A node has 32 bits, and a link is a number with the smaller node in its upper half.
+    """
+    entries = entries[np.argsort(entries["signature"])]
+    first = np.flatnonzero(np.concatenate(([True], entries["signature"][1:] != entries["signature"][:-1])))
+    heads = entries[first]
+    heads["node"] = np.minimum.reduceat(entries["node"], first)
+    leaders = np.repeat(heads["node"], np.diff(np.append(first, len(entries))))
+    return heads, np.unique((leaders << np.uint64(32) | entries["node"])[leaders != entries["node"]])
+
+
+def _packed(entries: np.ndarray) -> np.ndarray:
+    packed = np.empty(len(entries), SENT_ENTRY)
+    packed["signature"] = entries["signature"].copy().view("<u2").reshape(-1, 4)[:, 1:]
+    packed["node"] = entries["node"]
+    return packed
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    signatures = np.zeros((len(packed), 4), "<u2")
+    signatures[:, 1:] = packed["signature"]
+    entries = np.empty(len(packed), ENTRY)
+    entries["signature"], entries["node"] = signatures.view("<u8").ravel(), packed["node"]
+    return entries
 
 
 def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -131,7 +153,10 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between set keys such that all similar sets are connected, directly or not."""
+    """Links (a, b) such that all similar sets are connected, directly or not.
+
+    A set is named by the upper half of its first key; sets that share it are candidates together.
+    """
     blocks, classes, flags = block_count(docs), SizeClasses(percent), common_shingles(docs, words)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +167,7 @@ def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 if len(grams):
                     signed = classes.signatures(grams, common)
                     entries = np.empty(len(signed), ENTRY)
-                    entries["signature"], entries["node"] = signed, _set_key(grams)[0]
+                    entries["signature"], entries["node"] = signed, _set_key(grams)[0] >> 32
                     held.append(entries)
                     count += len(signed)
                 if count > 500_000:
@@ -153,18 +178,20 @@ def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def send(held: list[np.ndarray]) -> pa.RecordBatch:
         entries, links = _stars(np.concatenate(held))
+        packed = _packed(entries)
         block = block_of(entries["signature"], blocks)
         edges = np.searchsorted(block, np.arange(blocks + 1))
         used = np.flatnonzero(edges[1:] > edges[:-1])
-        raw = [entries[edges[k] : edges[k + 1]].tobytes() for k in used]
+        raw = [packed[edges[k] : edges[k + 1]].tobytes() for k in used]
         known = [links.tobytes() if k == 0 else b"" for k in range(len(used))]
         return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(raw, pa.binary()), pa.array(known, pa.binary())], ["block", "entries", "links"])
 
     def link(block: pa.Table) -> Iterator[pa.RecordBatch]:
-        entries = np.frombuffer(b"".join(block["entries"].to_pylist()), ENTRY)
-        known = np.frombuffer(b"".join(block["links"].to_pylist()), "<u8").reshape(-1, 2)
-        links = np.concatenate((known, _stars(entries)[1].reshape(-1, 2))).astype(np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+        entries = _unpacked(np.frombuffer(b"".join(block["entries"].to_pylist()), SENT_ENTRY))
+        known = np.frombuffer(b"".join(block["links"].to_pylist()), "<u8")
+        links = np.concatenate((known, _stars(entries)[1]))
+        ends = (links >> np.uint64(32), links & np.uint64(0xFFFFFFFF))
+        yield pa.RecordBatch.from_arrays([pa.array(end.view(np.int64)) for end in ends], ["a", "b"])
 
     signed = docs.select("text").mapInArrow(sign, "block int, entries binary, links binary")
     return map_groups(signed, "block", link, "a long, b long")
@@ -288,8 +315,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     key = ["node", "check"]
     distinct = rows.where("n_shingles > 0").groupBy(*key, "n_shingles").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
     near = connected_components(candidate_links(texts, words, percent))
-    near = near.union(near.select(F.col("component").alias("node"), "component").distinct())
-    members = materialize(distinct.join(near, "node"), "candidates")
+    near = near.union(near.select("component", "component").distinct()).withColumnRenamed("node", "upper")
+    members = materialize(distinct.withColumn("upper", F.shiftrightunsigned("node", 32)).join(near, "upper").drop("upper"), "candidates")
 
     def compare(pair: pa.Table) -> Iterator[pa.RecordBatch]:
         sets = [g for chunk in pair["text"].chunks for g in _sets(chunk, words)]
@@ -301,7 +328,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         whole = np.full(len(ids), pair["whole"][0].as_py())
         yield pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (ids, ids[leaders], links, whole)], ["a", "b", "links", "whole"])
 
-    pairs = texts.join(block_pairs(members, percent).withColumnRenamed("representative", "doc_id").hint("merge"), "doc_id")
+    # only texts to be compared are moved
+    compared = texts.where(membership(members.select("representative"))(F.col("doc_id")))
+    pairs = compared.join(block_pairs(members, percent).withColumnRenamed("representative", "doc_id").hint("merge"), "doc_id")
     found = materialize(map_groups(pairs, "pair", compare, "a long, b long, links long, whole boolean"), "similar")
     joined = connected_components(found.where("not whole"))
     joined = joined.union(joined.select("component", "component").distinct()).union(found.where("whole").select("a", "b"))

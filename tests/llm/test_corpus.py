@@ -14,6 +14,7 @@ from netvigil.llm import (
     decontamination, exact_dedup, jaccard_join, language, mixing, quality, queries, repeats, sharding, suffix_arrays,
     token_counts, url_templates,
 )
+from netvigil.llm.frames import membership
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -366,3 +367,17 @@ def test_repeated_passages_equal_brute_force(spark, documents, odd_docs, no_docs
     found = [tuple(r)[1:] for r in repeats.remove_repeats(docs).drop("kept").orderBy("doc_id").collect()]
     assert found == list(without_repeats([(t or "").encode() for t in texts], 200))
     assert repeats.remove_repeats(odd_docs).count() == odd_docs.count() and repeats.remove_repeats(no_docs).count() == 0
+
+
+def test_few_bytes_are_moved_to_find_similar_texts(spark):
+    """Entries of similar texts travel in ten bytes, and texts without a similar one are not joined."""
+    rng = np.random.default_rng(1)
+    entries = np.zeros(1000, jaccard_join.ENTRY)
+    entries["signature"], entries["node"] = rng.integers(0, 2**63, 1000, dtype=np.uint64), rng.integers(0, 2**32, 1000)
+    packed = jaccard_join._packed(entries)
+    assert packed.nbytes == 10 * len(entries)
+    back = jaccard_join._unpacked(packed)
+    assert (back["signature"] == entries["signature"] >> np.uint64(16) << np.uint64(16)).all() and (back["node"] == entries["node"]).all()
+    may_be = membership(spark.range(0, 2000, 2))
+    found = {r.id for r in spark.range(2000).where(may_be(F.col("id"))).collect()}
+    assert found >= set(range(0, 2000, 2)) and len(found) < 1010
