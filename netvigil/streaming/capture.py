@@ -1,7 +1,8 @@
 """Streaming flow assembly.
 
-The packets of open flows are keyed state of the query, one entry for each
-conversation, kept in its checkpoint.  The watermark trails the newest packet by
+The packets of open flows are keyed state of the query, kept in its checkpoint.
+Conversations are dealt to a fixed number of lanes, and each lane is one entry, so
+that the many short ones are handled together.  The watermark trails the newest packet by
 the allowed lateness.  No packet before it is accepted any more, so once it
 passes a flow's idle or active timeout, a timer emits the flow.  What is emitted
 are exactly the flows that the batch assembly gives over all accepted packets.
@@ -15,18 +16,19 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from netvigil.operators import flows
 from netvigil.sources.tables import work_dir
-from netvigil.streaming.common import folder_stream, read_batches, run_available, table_stream, write_batch
+from netvigil.streaming.common import folder_stream, lane_of, read_batches, run_available, table_stream, write_batch
 
 LATENESS_MS = 2 * 3600 * 1000
 PACKETS = "packet_id long, ts timestamp, src_ip string, src_port int, dst_ip string, dst_port int, protocol int, size int"
 CONVERSATION = ("low_ip", "low_port", "high_ip", "high_port", "protocol")
-HELD = np.dtype([("t", "i8"), ("packet_id", "i8"), ("size", "i8"), ("from_low", "?")])
+HELD = np.dtype([("conversation", "i8"), ("t", "i8"), ("packet_id", "i8"), ("size", "i8"), ("from_low", "?")])
 FLOW_SCHEMA = (
     "src_ip string, src_port int, dst_ip string, dst_port int, protocol int, first_seen_ms long, last_seen_ms long, "
     "bidirectional_duration_ms long, bidirectional_packets long, bidirectional_bytes long, src2dst_packets long, "
@@ -35,41 +37,73 @@ FLOW_SCHEMA = (
 )
 
 
-def _flow(conversation: tuple, packets: np.ndarray) -> tuple:
-    """The row of one flow; its first packet names the source."""
-    low, high, sizes = conversation[:2], conversation[2:4], packets["size"]
-    source, target = (low, high) if packets["from_low"][0] else (high, low)
-    sent = packets["from_low"] == packets["from_low"][0]
-    first, last, n, total = int(packets["t"][0]), int(packets["t"][-1]), len(packets), int(sizes.sum())
-    spread = float(sizes.std(ddof=1)) if n > 1 else 0.0
-    n_sent, sent_bytes = int(sent.sum()), int(sizes[sent].sum())
+def _with_starts(packets: np.ndarray, idle_ms: int, active_ms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Packets in order of conversation and time, copies left out, and where flows start among them."""
+    packets = packets[np.lexsort((packets["packet_id"], packets["t"], packets["conversation"]))]
+    other = np.diff(packets["conversation"], prepend=-1) != 0
+    distinct = other | (np.diff(packets["packet_id"], prepend=0) != 0)  # copies follow each other
+    packets, other = packets[distinct], other[distinct]
+    t = packets["t"]
+    starts = np.flatnonzero(other | (np.diff(t, prepend=0) >= idle_ms))
+    ends = np.append(starts[1:], len(t))
+    long = np.flatnonzero(t[ends - 1] - t[starts] >= active_ms)
+    cuts = [starts[i] + flows.flow_starts(t[starts[i] : ends[i]], idle_ms, active_ms)[1:] for i in long]
+    return packets, np.sort(np.concatenate([starts, *cuts]))
+
+
+def _flow_rows(conversations: pd.DataFrame, packets: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+    """One row for each flow; its first packet names the source."""
+    n = np.diff(np.append(starts, len(packets)))
+    sizes, first_up = packets["size"], packets["from_low"][starts]
+    sent = packets["from_low"] == np.repeat(first_up, n)
+    total, n_sent, sent_bytes = (np.add.reduceat(x, starts) for x in (sizes, sent.astype(np.int64), sizes * sent))
+    mean = total / n
+    squares = np.add.reduceat((sizes - np.repeat(mean, n)) ** 2, starts)
+    ends = conversations.take(packets["conversation"][starts])
+    low, high = ([ends[f"{end}_{part}"].to_numpy() for part in ("ip", "port")] for end in ("low", "high"))
+    source, target = ([np.where(first_up == up, a, b) for a, b in zip(low, high)] for up in (True, False))
+    first, last = packets["t"][starts], packets["t"][starts + n - 1]
     counts = (n, total, n_sent, sent_bytes, n - n_sent, total - sent_bytes)
-    return (*source, *target, conversation[4], first, last, last - first, *counts, total / n, spread)
+    spread = np.sqrt(squares / np.maximum(n - 1, 1))
+    return pd.DataFrame(dict(zip(flows.FLOW_COLUMNS, (*source, *target, ends["protocol"].to_numpy(), first, last, last - first, *counts, mean, spread))))
 
 
 def _close_flows(idle_ms: int, active_ms: int):
-    def close(key: Any, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] is None:  # a tick of the clock
+    def close(_: Any, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, held = [], np.zeros(0, HELD)
+        if state.exists:
+            names, packets = state.get
+            known, held = [pa.ipc.open_stream(names).read_pandas()], np.frombuffer(packets, HELD)
+        arrived = [] if state.hasTimedOut else [part[part["low_ip"].notna()] for part in parts]  # without ticks of the clock
+        rows = pd.concat([*known, *(part[list(CONVERSATION)] for part in arrived)], ignore_index=True)
+        if rows.empty:
             return
-        held = [np.frombuffer(state.get[0], HELD)] if state.exists else []
-        if not state.hasTimedOut:
-            held += [np.rec.fromarrays([part[name] for name in HELD.names], dtype=HELD) for part in parts]
-        packets = np.concatenate(held)
-        packets = packets[np.lexsort((packets["packet_id"], packets["t"]))]
-        packets = packets[np.diff(packets["packet_id"], prepend=packets["packet_id"][0] - 1) != 0]  # copies follow each other
-        starts = flows.flow_starts(packets["t"], idle_ms, active_ms)
-        ends = np.append(starts[1:], len(packets))
-        due = np.minimum(packets["t"][ends - 1] + idle_ms, packets["t"][starts] + active_ms)
-        now = state.getCurrentWatermarkMs()
-        closed = int(np.searchsorted(due, now, side="right"))
-        if closed < len(starts):
-            state.update((packets[starts[closed] :].tobytes(),))
-            state.setTimeoutTimestamp(int(due[closed]))
-        elif state.exists:
-            state.remove()
-        if closed:
-            rows = [_flow(key, packets[a:b]) for a, b in zip(starts[:closed], ends[:closed])]
-            yield pd.DataFrame(rows, columns=flows.FLOW_COLUMNS)
+        number = rows.groupby(list(CONVERSATION), sort=False, dropna=False).ngroup().to_numpy()
+        conversations = rows[~pd.Series(number).duplicated().to_numpy()]
+        added = len(known[0]) if known else 0  # those known keep their numbers
+        new = np.zeros(len(rows) - added, HELD)
+        new["conversation"] = number[added:]
+        for name in HELD.names[1:]:
+            new[name] = np.concatenate([part[name].to_numpy() for part in arrived]) if len(new) else 0
+        packets, starts = _with_starts(np.concatenate([held, new]), idle_ms, active_ms)
+        n = np.diff(np.append(starts, len(packets)))
+        due = np.minimum(packets["t"][starts + n - 1] + idle_ms, packets["t"][starts] + active_ms)
+        closed = due <= state.getCurrentWatermarkMs()
+        gone = np.repeat(closed, n)
+        if closed.all():
+            if state.exists:
+                state.remove()
+        else:
+            left = packets[~gone]
+            still, left["conversation"] = np.unique(left["conversation"], return_inverse=True)
+            table = pa.Table.from_pandas(conversations.take(still), preserve_index=False)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema) as writer:
+                writer.write_table(table)
+            state.update((sink.getvalue().to_pybytes(), left.tobytes()))
+            state.setTimeoutTimestamp(int(due[~closed].min()))
+        if closed.any():
+            yield _flow_rows(conversations, packets[gone], np.cumsum(n[closed]) - n[closed])
 
     return close
 
@@ -85,8 +119,8 @@ def assemble_stream(
     """Read all packets available now and write every flow that has timed out, once, under ``base``.
 
     A packet is dropped if an earlier micro-batch held one more than
-    ``lateness_ms`` newer; drops are counted.  The state of a conversation holds
-    its packets of about the allowed lateness.
+    ``lateness_ms`` newer; drops are counted.  The state holds the
+    packets of about the allowed lateness.
     """
     ticks = os.path.join(base, "ticks")
     spark.createDataFrame([], PACKETS).write.mode("ignore").parquet(ticks)
@@ -103,8 +137,9 @@ def assemble_stream(
         "size",
         (F.struct("src_ip", src_port) == F.struct(low["ip"], low["port"])).alias("from_low"),
     )
-    closed = rows.groupBy(*CONVERSATION).applyInPandasWithState(
-        _close_flows(idle_ms, active_ms), FLOW_SCHEMA, "packets binary", "append", GroupStateTimeout.EventTimeTimeout
+    dealt = rows.withColumn("lane", lane_of(*CONVERSATION))
+    closed = dealt.groupBy("lane").applyInPandasWithState(
+        _close_flows(idle_ms, active_ms), FLOW_SCHEMA, "conversations binary, packets binary", "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = closed.writeStream.format("parquet").option("path", os.path.join(base, "flows"))
     for batch_id, dropped in run_available(writer, os.path.join(base, "checkpoint")).items():
