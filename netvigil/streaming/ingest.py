@@ -10,6 +10,7 @@ import os
 from collections.abc import Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +19,32 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from netvigil.operators import auth
 from netvigil.plans.ingest import accepted_events, request_status
 from netvigil.sources.tables import read_table, work_dir
-from netvigil.streaming.common import run_available, table_stream, write_batch
+from netvigil.streaming.common import lane_of, run_available, table_stream, write_batch
 
 ORDER_SLACK = "1 hour"
 
 
 def _use_nonces(columns: list[str], ttl_us: int):
-    def use(key: Any, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+    def use(_: Any, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentWatermarkMs()
+        expiry = {key: until for key, until in zip(*state.get) if until // 1000 >= now} if state.exists else {}
+        if not state.hasTimedOut:
+            rows = pd.concat(list(parts)).sort_values(["key", "received_us", "request_id"])
+            replay = np.full(len(rows), None, dtype=object)
+            using = np.flatnonzero(rows["uses_nonce"].to_numpy(dtype=bool))
+            keys, stored = rows["key"].to_numpy()[using], rows["stored_until"].to_numpy()[using]
+            seconds = rows["received_us"].to_numpy()[using] // 1_000_000 * 1_000_000
+            edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)] if len(keys) else []
+            for a, b in zip(edges[:-1], edges[1:]):
+                before = max(expiry.get(keys[a], auth.NEVER), int(stored[a]))
+                replay[using[a:b]], expiry[keys[a]] = auth.fold_uses(seconds[a:b], before, ttl_us)
+            rows["replay"] = replay
+            yield rows[columns]
+        if expiry:
+            state.update((list(expiry), [int(until) for until in expiry.values()]))
+            state.setTimeoutTimestamp(max(min(expiry.values()) // 1000, now) + 1)
+        elif state.exists:
             state.remove()
-            return
-        rows = pd.concat(list(parts)).sort_values(["received_us", "request_id"])
-        rows["replay"] = None
-        if rows["uses_nonce"].iloc[0]:
-            before = max(state.get[0] if state.exists else auth.NEVER, int(rows["stored_until"].iloc[0]))
-            seconds = rows["received_us"].to_numpy() // 1_000_000 * 1_000_000
-            rows["replay"], expires = auth.fold_uses(seconds, before, ttl_us)
-            state.update((expires,))
-            state.setTimeoutTimestamp(max(expires // 1000, state.getCurrentWatermarkMs()) + 1)
-        yield rows[columns]
 
     return use
 
@@ -47,7 +55,7 @@ def with_replays(requests: DataFrame, stored: DataFrame, ttl_seconds: int = auth
     Rows with ``uses_nonce`` false pass with a null flag.  ``stored`` holds the
     nonces known before the stream began.  Requests come in receive order;
     ``ORDER_SLACK`` is how far one may lag behind and still be judged.  A task
-    holds the uses of one nonce within one micro-batch.
+    holds the requests of one lane within one micro-batch.
     """
     known = stored.groupBy(auth.nonce_key(F.col("scope"), F.col("nonce")).alias("key")).agg(
         F.max(F.unix_micros("expires_at")).alias("stored_until")
@@ -62,10 +70,10 @@ def with_replays(requests: DataFrame, stored: DataFrame, ttl_seconds: int = auth
     )
     fields = {f.name: f.dataType.simpleString() for f in requests.schema if f.name not in ("received_at", "uses_nonce")}
     fields |= {"received_us": "long", "replay": "boolean"}
-    return rows.groupBy("key").applyInPandasWithState(
+    return rows.withColumn("lane", lane_of("key")).groupBy("lane").applyInPandasWithState(
         _use_nonces(list(fields), ttl_seconds * 1_000_000),
         ", ".join(f"`{name}` {kind}" for name, kind in fields.items()),
-        "expires long",
+        "nonces array<string>, expires array<long>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
