@@ -4,9 +4,10 @@ Rows are dealt to shards of a fixed size.  Each epoch sends the current
 parameters with the tasks, runs one pass of mini-batch Adam over every shard on
 the executors, and averages the parameters weighted by row count (federated
 averaging, McMahan et al., AISTATS 2017).  Shards and the order of all sums
-follow from the rows alone, so the weights do not depend on the cluster.  A task
-holds one mini-batch at a time, and the driver receives at most ``FAN_IN`` rows
-an epoch.
+follow from the rows alone, so the weights do not depend on the cluster.  Rows
+are packed once, thousands to a cell, since an epoch would otherwise spend most
+of its time on handing single rows to Python.  The driver receives at most
+``FAN_IN`` rows an epoch.
 """
 
 from __future__ import annotations
@@ -43,9 +44,11 @@ def glorot_init(seed: int = 42) -> list[np.ndarray]:
 
 def _forward(params, x):
     w1, b1, w2, b2, w3, b3 = params
-    z1 = x @ w1 + b1
+    z1 = x @ w1
+    z1 += b1
     a1 = np.maximum(z1, 0.0)
-    z2 = a1 @ w2 + b2
+    z2 = a1 @ w2
+    z2 += b2
     a2 = np.maximum(z2, 0.0)
     z3 = (a2 @ w3 + b3)[:, 0]
     p = 1.0 / (1.0 + np.exp(-np.clip(z3, -700, 700)))
@@ -64,10 +67,12 @@ def _gradients(params, x, y):
     dz3 = ((p - y) / m)[:, None]
     g_w3 = a2.T @ dz3
     g_b3 = dz3.sum(axis=0)
-    dz2 = (dz3 @ w3.T) * (z2 > 0)
+    dz2 = dz3 @ w3.T
+    dz2 *= z2 > 0
     g_w2 = a1.T @ dz2
     g_b2 = dz2.sum(axis=0)
-    dz1 = (dz2 @ w2.T) * (z1 > 0)
+    dz1 = dz2 @ w2.T
+    dz1 *= z1 > 0
     g_w1 = x.T @ dz1
     g_b1 = dz1.sum(axis=0)
     return [g_w1, g_b1, g_w2, g_b2, g_w3, g_b3], p
@@ -78,6 +83,8 @@ SHARD_RESULT = pa.schema(
     [("shard", pa.int64()), *[(name, pa.float64() if name.startswith("loss") else pa.int64()) for name in SUMS], ("params", pa.binary())]
 )
 SHARD_RESULT_SQL = "shard long, n_fit long, loss_fit double, correct_fit long, n_val long, loss_val double, correct_val long, params binary"
+PIECE = pa.schema([("shard", pa.int64()), ("x", pa.binary()), ("y", pa.binary()), ("fit", pa.binary())])
+PIECE_SQL = "shard long, x binary, y binary, fit binary"
 
 
 class ShardFit:
@@ -85,9 +92,10 @@ class ShardFit:
 
     def __init__(self, shard: int, start: list[np.ndarray]):
         self.shard, self.start = shard, start
-        self.params = [p.copy() for p in start]
-        self.first = [np.zeros_like(p) for p in start]
-        self.second = [np.zeros_like(p) for p in start]
+        # all parameters in one array, so that a step updates them at once; ``params`` are views of it
+        self.flat = np.concatenate([p.ravel() for p in start])
+        self.params = _unflatten(self.flat, start)
+        self.first, self.second = np.zeros_like(self.flat), np.zeros_like(self.flat)
         self.steps = 0
         self.x, self.y = np.empty((0, start[0].shape[0])), np.empty(0)
         self.sums = dict.fromkeys(SUMS, 0)
@@ -101,10 +109,10 @@ class ShardFit:
         grads, p = _gradients(self.params, x, y)
         self._count("fit", p, y)
         self.steps += 1
-        for param, g, m, v in zip(self.params, grads, self.first, self.second):
-            m += (1 - BETA1) * (g - m)
-            v += (1 - BETA2) * (g * g - v)
-            param -= LEARNING_RATE * m / (1 - BETA1**self.steps) / (np.sqrt(v / (1 - BETA2**self.steps)) + EPSILON)
+        g, m, v = np.concatenate([g.ravel() for g in grads]), self.first, self.second
+        m += (1 - BETA1) * (g - m)
+        v += (1 - BETA2) * (g * g - v)
+        self.flat -= LEARNING_RATE * m / (1 - BETA1**self.steps) / (np.sqrt(v / (1 - BETA2**self.steps)) + EPSILON)
 
     def add(self, x: np.ndarray, y: np.ndarray, fit: np.ndarray) -> None:
         """Fit the rows marked ``fit``; score the others with the parameters the epoch started from."""
@@ -120,8 +128,7 @@ class ShardFit:
         """Sums over the shard; parameters are multiplied by its number of fitted rows."""
         if len(self.y):
             self._step(self.x, self.y)
-        weighted = np.concatenate([p.ravel() for p in self.params]) * self.sums["n_fit"]
-        row = {"shard": self.shard, **self.sums, "params": weighted.tobytes()}
+        row = {"shard": self.shard, **self.sums, "params": (self.flat * self.sums["n_fit"]).tobytes()}
         return pa.RecordBatch.from_pylist([row], SHARD_RESULT)
 
 
@@ -133,25 +140,35 @@ def _unflatten(flat: np.ndarray, like) -> list[np.ndarray]:
     return out
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a shard as the bytes of three arrays."""
+    for b in batches:
+        if not b.num_rows:
+            continue
+        shards = b.column("shard").to_numpy()
+        x = b.column("x").flatten().to_numpy(zero_copy_only=False).reshape(len(shards), -1)
+        y = b.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
+        fit = b.column("fit").to_numpy(zero_copy_only=False).astype(bool)
+        edges = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+        for i, j in zip(edges[:-1], edges[1:]):
+            piece = {"shard": int(shards[i]), "x": x[i:j].tobytes(), "y": y[i:j].tobytes(), "fit": fit[i:j].tobytes()}
+            yield pa.RecordBatch.from_pylist([piece], PIECE)
+
+
 def _epoch(params: list[np.ndarray]):
     """A pass over partitions of whole shards, each in order of position."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
         for b in batches:
-            if not b.num_rows:
-                continue
-            shards = b.column("shard").to_numpy()
-            x = b.column("x").flatten().to_numpy(zero_copy_only=False).reshape(len(shards), -1)
-            y = b.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
-            fit = b.column("fit").to_numpy(zero_copy_only=False).astype(bool)
-            edges = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
-            for i, j in zip(edges[:-1], edges[1:]):
-                if current is None or current.shard != shards[i]:
+            for shard, *cells in zip(*(b.column(name) for name in PIECE.names)):
+                shard = shard.as_py()
+                x, y, fit = (np.frombuffer(cell.as_buffer(), dtype) for cell, dtype in zip(cells, (np.float64, np.float64, bool)))
+                if current is None or current.shard != shard:
                     if current is not None:
                         yield current.result()
-                    current = ShardFit(int(shards[i]), params)
-                current.add(x[i:j], y[i:j], fit[i:j])
+                    current = ShardFit(shard, params)
+                current.add(x.reshape(len(y), -1), y, fit)
         if current is not None:
             yield current.result()
 
@@ -186,6 +203,7 @@ def train(rows: DataFrame, epochs: int = EPOCHS, seed: int = 42, rows_per_shard:
         .repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
         .sortWithinPartitions("shard", "position")
         .select("shard", "x", "y", "fit")
+        .mapInArrow(_packed, PIECE_SQL)
         .persist()
     )
     params = glorot_init(seed)

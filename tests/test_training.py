@@ -1,6 +1,7 @@
 """Training, figures that compare detectors, and the saved scaler."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from netvigil.functions.contract import BENIGN, HELD_OUT_LABELS
@@ -101,6 +102,20 @@ def test_a_shard_is_fitted_alike_in_pieces():
     assert results[0]["params"] == results[1]["params"] and results[0]["n_fit"] == results[1]["n_fit"] == fit.sum()
 
 
+def test_rows_are_packed_before_the_epochs():
+    """An epoch gets a cell for many rows, not a row each, and fits what it would have fitted from the rows."""
+    rng = np.random.default_rng(4)
+    shards, x, y, fit = np.repeat([3, 5], [600, 400]), rng.normal(size=(1000, 34)), rng.integers(0, 2, 1000), rng.random(1000) < 0.8
+    rows = pa.RecordBatch.from_pydict({"shard": shards, "x": list(x), "y": y, "fit": fit})
+    cells = list(training._packed(iter([rows, rows.slice(0, 0)])))
+    assert [c.num_rows for c in cells] == [1, 1]
+    for found in training._epoch(training.glorot_init())(iter(cells)):
+        shard = training.ShardFit(found["shard"][0].as_py(), training.glorot_init())
+        part = shards == shard.shard
+        shard.add(x[part], y[part].astype(float), fit[part])
+        assert found.equals(shard.result())
+
+
 def test_ranks_follow_the_hash_at_any_range_size(spark):
     rows = spark.range(1000).select(F.lit("a").alias("file_name"), F.col("id").alias("line_no"), F.xxhash64("id").alias("h"))
     expected = sorted((r.h, r.line_no) for r in rows.collect())
