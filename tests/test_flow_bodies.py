@@ -1,8 +1,10 @@
-"""Posted bodies are parsed in bounded pieces."""
+"""Posted bodies and live CSV lines are handled in bounded pieces."""
 
+import pandas as pd
 import pyarrow as pa
 
 from netvigil.sources import flow_json
+from netvigil.streaming import flows
 
 
 def test_bodies_are_parsed_in_small_pieces():
@@ -12,3 +14,34 @@ def test_bodies_are_parsed_in_small_pieces():
     assert len(parsed) > 2 and max(len(p) for p in parsed) < 600
     assert sum(len(p) for p in parsed) == len(bodies)
     assert parsed[-1][-1]["reason"].as_py() == "invalid_json"
+
+
+class State:
+    """Stands in for the state of one file's lines."""
+
+    exists, kept = False, None
+
+    @property
+    def get(self):
+        return self.kept
+
+    def update(self, value):
+        self.exists, self.kept = True, value
+
+
+def test_lines_are_passed_on_part_by_part():
+    """Made-up lines: once the header is known, no part waits for the next one."""
+    read, state = [], State()
+
+    def parts(*numbers):
+        for n in numbers:
+            read.append(n)
+            yield pd.DataFrame({"line_no": [n], "line": [f"line {n}"]})
+
+    assert list(flows._wait_for_header(("a", 0), parts(3, 2), state)) == []
+    out = flows._wait_for_header(("a", 0), parts(4, 1, 5, 6), state)
+    found = [next(out)]
+    assert read == [3, 2, 4, 1]
+    found = pd.concat([*found, *out])
+    assert list(found["line_no"]) == [3, 2, 4, 5, 6] and set(found["header"]) == {"line 1"}
+    assert state.kept == ("line 1", [], [])
