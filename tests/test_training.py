@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from netvigil.functions.contract import BENIGN, HELD_OUT_LABELS
-from netvigil.functions.numbers import finite_number_columns
+from netvigil.functions.contract import BENIGN, FEATURE_COLUMNS, FEATURES, HELD_OUT_LABELS
+from netvigil.functions.numbers import finite_numbers
 from netvigil.operators import metrics, training
 from netvigil.operators import datasets as ds
 from netvigil.operators.models import scaler_from_table
@@ -119,12 +119,13 @@ def test_rows_are_packed_before_the_epochs():
 
 def test_all_numbers_of_a_row_are_read_by_one_expression(spark):
     """A long expression for each column would not be compiled by the JVM."""
-    names = [f"c{i}" for i in range(6)]
-    rows = spark.createDataFrame([(" 1_0.5 ", "true", "inf", "1e999", None, "-3")], ", ".join(f"{n} string" for n in names))
-    numbers = finite_number_columns(rows, names, [], booleans=True)
-    assert numbers.first()[:] == (10.5, 1.0, 0.0, 0.0, 0.0, -3.0)
-    assert finite_number_columns(rows, names, []).first()[:] == (10.5, 0.0, 0.0, 0.0, 0.0, -3.0)
-    assert numbers._jdf.queryExecution().optimizedPlan().toString().lower().count("rlike") == 1
+    texts = [" 1_0.5 ", "true", "inf", "1e999", None, "-3"]
+    rows = spark.createDataFrame([(texts,)], "texts array<string>")
+    assert rows.select(finite_numbers("texts")).first()[0] == [10.5, 0.0, 0.0, 0.0, 0.0, -3.0]
+    lines = [("a", 1, ",".join([*FEATURES, "Label"])), ("a", 2, ",".join(["1_0"] * len(FEATURES) + [BENIGN]))]
+    clean = ds.clean_rows(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert clean.select(*FEATURE_COLUMNS).first()[:] == (10.0,) * len(FEATURES)
+    assert clean._jdf.queryExecution().optimizedPlan().toString().lower().count("rlike") == 1
 
 
 def test_ranks_follow_the_hash_at_any_range_size(spark):
