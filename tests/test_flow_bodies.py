@@ -1,8 +1,15 @@
 """Posted bodies and live CSV lines are handled in bounded pieces."""
 
+import datetime as dt
+
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 
+from netvigil.functions.contract import FEATURES
+from netvigil.operators.models import LAYER_SIZES, Mlp, Scaler
+from netvigil.plans.serving import score_posts
 from netvigil.sources import flow_json
 from netvigil.streaming import flows
 
@@ -16,6 +23,28 @@ def test_bodies_are_parsed_in_small_pieces():
     assert parsed[-1][-1]["reason"].as_py() == "invalid_json"
 
 
+@pytest.fixture
+def posts(spark):
+    """Made-up posts: one flow, one too large for single precision, and a body that is no flow."""
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    bodies = ['{"Flow Duration": 5}', '[{"Flow Duration": 1e300}, {"Flow Duration": "7"}]', "7", "{bad"]
+    return spark.createDataFrame([(i, at, "host", b) for i, b in enumerate(bodies)], "post_id long, received_at timestamp, sensor_host string, body string")
+
+
+def python_steps(rows) -> int:
+    return rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+
+def test_flows_are_scored_once_whatever_is_kept(posts):
+    """A filter on the score needs no second scoring, and one on the vector no second reading of its numbers."""
+    model = Mlp(tuple(np.zeros(s) for s in zip(LAYER_SIZES[:-1], LAYER_SIZES[1:])), tuple(np.zeros(n) for n in LAYER_SIZES[1:]))
+    events, aside = score_posts(posts, model, Scaler(FEATURES, (0.0,) * len(FEATURES), (1.0,) * len(FEATURES)))
+    anomalies = events.where("is_anomaly")
+    assert python_steps(anomalies) == python_steps(aside) == 2
+    assert {(r.post_id, r.flow_index, r.mlp_score) for r in anomalies.collect()} == {(0, 0, 0.5), (1, 1, 0.5)}
+    assert [(r.post_id, r.flow_index, r.reason) for r in aside.collect()] == [(1, 0, "non_finite_vector")]
+
+
 class State:
     """Stands in for the state of one file's lines."""
 
