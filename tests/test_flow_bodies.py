@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from netvigil.functions.contract import FEATURES
+from netvigil.operators import features as fx
 from netvigil.operators.models import LAYER_SIZES, Mlp, Scaler
 from netvigil.plans.serving import score_posts
 from netvigil.sources import flow_json
@@ -23,6 +24,16 @@ def test_bodies_are_parsed_in_small_pieces():
     assert parsed[-1][-1]["reason"].as_py() == "invalid_json"
 
 
+@pytest.mark.parametrize("part", flow_json.PARTS)
+def test_only_the_parts_asked_for_are_built(part):
+    """A made-up body: what a job does not use takes no memory, and what it uses is as in a whole parse."""
+    bodies = pa.array(['[{" Dst  Port ": 80, "x": null}, {}]', "7"])
+    whole = pa.concat_arrays(list(flow_json._parse_arrays(iter([bodies])))).to_pylist()
+    alone = pa.concat_arrays(list(flow_json._parse_arrays(iter([bodies]), (part,)))).to_pylist()
+    assert alone[0]["flows"] == [{part: flow[part]} for flow in whole[0]["flows"]]
+    assert alone[1] == {"reason": "not_object_or_array", "flows": None}
+
+
 @pytest.fixture
 def posts(spark):
     """Made-up posts: one flow, one too large for single precision, and a body that is no flow."""
@@ -35,6 +46,10 @@ def python_steps(rows) -> int:
     return rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
 
 
+def test_rejected_bodies_have_their_reason(posts):
+    assert {(r.post_id, r.reason) for r in fx.rejected_posts(posts).collect()} == {(2, "not_object_or_array"), (3, "invalid_json")}
+
+
 def test_flows_are_scored_once_whatever_is_kept(posts):
     """A filter on the score needs no second scoring, and one on the vector no second reading of its numbers."""
     model = Mlp(tuple(np.zeros(s) for s in zip(LAYER_SIZES[:-1], LAYER_SIZES[1:])), tuple(np.zeros(n) for n in LAYER_SIZES[1:]))
