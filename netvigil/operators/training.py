@@ -29,6 +29,8 @@ BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-7
 ROWS_PER_SHARD = 16_384
 # Results of shards that are added up at once.
 FAN_IN = 64
+# An epoch starts this many tasks for each core, or more where a task would get over SHARDS_PER_TASK shards.
+TASKS_PER_CORE, SHARDS_PER_TASK = 2, 64
 
 
 def glorot_init(seed: int = 42) -> list[np.ndarray]:
@@ -188,6 +190,11 @@ def _add_group(table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([{**total, "shard": rows[0]["shard"] // FAN_IN, "params": total["params"].tobytes()}], SHARD_RESULT)
 
 
+def task_count(shards: int, cores: int, most: int) -> int:
+    """Tasks of an epoch, at most ``most``; few of them, since starting one costs about as much as fitting a shard."""
+    return min(shards, most, max(TASKS_PER_CORE * cores, -(-shards // SHARDS_PER_TASK)))
+
+
 def train(rows: DataFrame, epochs: int = EPOCHS, seed: int = 42, rows_per_shard: int = ROWS_PER_SHARD):
     """Train on ``rows`` (``x array<double>`` standardized, ``y int``, ``fit boolean``, ``position long`` from 1 without gaps).
 
@@ -197,7 +204,8 @@ def train(rows: DataFrame, epochs: int = EPOCHS, seed: int = 42, rows_per_shard:
     # written once: after a lost executor only its shards are read and sorted again
     rows = materialize(rows.select("x", "y", "fit", "position"), "training-rows")
     shards = max(1, -(-rows.count() // rows_per_shard))
-    partitions = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = rows.sparkSession
+    partitions = task_count(shards, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     data = (
         rows.withColumn("shard", F.col("position") % shards)
         .repartitionById(partitions, (F.col("shard") % partitions).cast("int"))

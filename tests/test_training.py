@@ -117,6 +117,14 @@ def test_rows_are_packed_before_the_epochs():
         assert found.equals(shard.result())
 
 
+def test_an_epoch_starts_few_tasks():
+    """Tasks follow the cores while each gets a bounded number of shards, and never exceed what the session allows."""
+    assert training.task_count(440, cores=12, most=200) == 24
+    assert training.task_count(5, cores=12, most=200) == 5
+    assert training.task_count(10_000, cores=12, most=200) == 157
+    assert training.task_count(440, cores=12, most=8) == 8
+
+
 def test_all_numbers_of_a_row_are_read_by_one_expression(spark):
     """A long expression for each column would not be compiled by the JVM."""
     texts = [" 1_0.5 ", "true", "inf", "1e999", None, "-3"]
